@@ -445,3 +445,31 @@ def session_step_views(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.transform("_steps", lambda s: s["step"]).alias("steps"),
         )
     )
+
+
+# Streaming -----------------------------------------------------------------------
+
+def stream_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The application table kept current by the streaming job, after all
+    form posts and accept bodies present have been processed."""
+    from formfold.streaming.applications import stream_applications as _start
+
+    t = Tables(spark, tables_dir)
+    out = new_run_dir(spark, "stream_applications")
+    query, state = _start(
+        spark, t.applications, table_path(tables_dir, "form_posts"), table_path(tables_dir, "accept_bodies"),
+        t.temp_files, t.form_fields, os.path.join(out, "state"), os.path.join(out, "checkpoint"),
+    )
+    query.awaitTermination()
+    return state.current()
+
+
+def sessionize_submissions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Browser-key sessions computed by the streaming job over the form posts present."""
+    from formfold.streaming.sessions import resolved_sessions, sessionize_stream
+
+    out = new_run_dir(spark, "sessionize_submissions_stream")
+    query = sessionize_stream(spark, table_path(tables_dir, "form_posts"), os.path.join(out, "sessions"),
+                              os.path.join(out, "checkpoint"))
+    query.awaitTermination()
+    return resolved_sessions(spark, os.path.join(out, "sessions"))

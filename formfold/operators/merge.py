@@ -105,15 +105,13 @@ def _violations(merged_text: dict[str, Column], patched: dict[str, Column]) -> C
     return F.array_compact(F.array(*checks))
 
 
-def merge_applications(apps: DataFrame, patches: DataFrame) -> DataFrame:
-    """The upserted table with bookkeeping columns, checkpointed.
+def merge_rows(apps: DataFrame, patches: DataFrame) -> DataFrame:
+    """Upserted rows without new ids, checkpointed.
 
-    Columns: the 56 application columns, then ``_existed`` (the key was in
-    ``apps``), ``_first_ts``/``_first_seq`` (its first patch),
-    ``insert_rank`` (new keys only, by first patch) and ``_violations``.
-    ``status`` is never changed here.
+    Columns: the 56 application columns (``id`` NULL for new keys), then
+    ``_existed`` (the key was in ``apps``), ``_first_ts``/``_first_seq``
+    (its first patch) and ``_violations``. ``status`` is never changed.
     """
-    spark = apps.sparkSession
     per_key = _per_key(_per_column(patches))
     existing = apps.withColumn("_existed", F.lit(True))
     joined = existing.join(per_key, "submission_id", "full_outer")
@@ -139,20 +137,43 @@ def merge_applications(apps: DataFrame, patches: DataFrame) -> DataFrame:
         F.col("_first.seq").alias("_first_seq"),
         _violations(merged_text, patched).alias("_violations"),
     ]
-    merged = joined.select(*out).checkpoint(eager=True)
+    return joined.select(*out).checkpoint(eager=True)
+
 
-    new_keys = merged.where(~F.col("_existed")).select("submission_id", "_first_ts", "_first_seq")
-    ranked = dense_positions(new_keys, ["_first_ts", "_first_seq"], "insert_rank").select(
+def insert_ranks(new_keys: DataFrame) -> DataFrame:
+    """``(submission_id, insert_rank)`` of keys ``(submission_id, _first_ts,
+    _first_seq)``, ranked by first patch from 1."""
+    return dense_positions(new_keys, ["_first_ts", "_first_seq"], "insert_rank").select(
         "submission_id", "insert_rank"
     )
-    max_id = apps.agg(F.max("id")).first()[0] or 0
+
+
+def with_new_ids(rows: DataFrame, ranks: DataFrame, max_id: int) -> DataFrame:
+    """Give new keys the id ``max_id + insert_rank``; existing ids stay."""
     return (
-        merged.join(ranked, "submission_id", "left")
+        rows.drop("insert_rank")
+        .join(ranks, "submission_id", "left")
         .withColumn("id", F.coalesce(F.col("id"), F.lit(max_id) + F.col("insert_rank")))
         .select(*APPLICATION_NAMES, "_existed", "_first_ts", "_first_seq", "insert_rank", "_violations")
     )
 
 
+def max_application_id(apps: DataFrame) -> int:
+    """Largest id of a table (0 when empty): one number through the driver."""
+    return apps.agg(F.max("id")).first()[0] or 0
+
+
+def merge_applications(apps: DataFrame, patches: DataFrame) -> DataFrame:
+    """The upserted table with bookkeeping columns.
+
+    New keys get ids above every existing id, growing with their first patch
+    in ``(ts, seq)`` order; existing rows are never renumbered.
+    """
+    rows = merge_rows(apps, patches)
+    new_keys = rows.where(~F.col("_existed")).select("submission_id", "_first_ts", "_first_seq")
+    return with_new_ids(rows, insert_ranks(new_keys), max_application_id(apps))
+
+
 def upsert_applications(merged: DataFrame) -> DataFrame:
     """The 56 public columns of a merged table."""
     return merged.select(*APPLICATION_NAMES)
