@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from formfold.functions.times import utc_wall
 from formfold.operators.patches import explode_patches
 from formfold.operators.ranking import dense_positions
+from formfold.sources.storage import materialize
 from formfold.schema import (
     APPLICATION_NAMES,
     DATE_COLUMNS,
@@ -77,22 +78,28 @@ def _per_column(patches: DataFrame) -> DataFrame:
 
 
 def _per_key(per_column: DataFrame) -> DataFrame:
-    """One row per patched key with the per-column results side by side."""
-    aggs = []
-    for c in PAYLOAD_COLUMNS:
-        is_c = F.col("column") == c
-        aggs.append(F.max(F.when(is_c, F.col("last.value"))).alias(f"_v_{c}"))
-        aggs.append(F.max(F.when(is_c, F.struct(F.col("first.ts").alias("ts"),
-                                                F.col("first.typed").alias("typed")))).alias(f"_f_{c}"))
-    aggs.append(F.max("changed_later").alias("_changed_later"))
-    aggs.append(F.min(F.struct(F.col("first.ts").alias("ts"), F.col("first.seq").alias("seq"))).alias("_first"))
-    return per_column.groupBy("submission_id").agg(*aggs)
+    """One row per patched key: a map from column to its last value, first
+    stored value and first write time (at most one entry per column, so the
+    list gathered per key stays small for any key)."""
+    entry = F.struct(
+        F.col("column"),
+        F.struct(
+            F.col("last.value").alias("v"),
+            F.col("first.typed").alias("ft"),
+            F.col("first.ts").alias("fts"),
+        ),
+    )
+    return per_column.groupBy("submission_id").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_cols"),
+        F.max("changed_later").alias("_changed_later"),
+        F.min(F.struct(F.col("first.ts").alias("ts"), F.col("first.seq").alias("seq"))).alias("_first"),
+    )
 
 
 def _violations(merged_text: dict[str, Column], patched: dict[str, Column]) -> Column:
     checks = []
     for c in PAYLOAD_COLUMNS:
-        v = F.col(f"_v_{c}")
+        v = F.col(f"_c_{c}.v")
         if c in DATE_COLUMNS:
             bad = patched[c] & (v != "") & strict_date(v).isNull()
             checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.lit("bad_date").alias("rule"))))
@@ -106,7 +113,7 @@ def _violations(merged_text: dict[str, Column], patched: dict[str, Column]) -> C
 
 
 def merge_rows(apps: DataFrame, patches: DataFrame) -> DataFrame:
-    """Upserted rows without new ids, checkpointed.
+    """Upserted rows without new ids, written once to the checkpoint folder.
 
     Columns: the 56 application columns (``id`` NULL for new keys), then
     ``_existed`` (the key was in ``apps``), ``_first_ts``/``_first_seq``
@@ -114,14 +121,17 @@ def merge_rows(apps: DataFrame, patches: DataFrame) -> DataFrame:
     """
     per_key = _per_key(_per_column(patches))
     existing = apps.withColumn("_existed", F.lit(True))
-    joined = existing.join(per_key, "submission_id", "full_outer")
+    joined = existing.join(per_key, "submission_id", "full_outer").select(
+        "*",
+        *[F.try_element_at("_cols", F.lit(c)).alias(f"_c_{c}") for c in PAYLOAD_COLUMNS],
+    )
 
-    patched = {c: F.col(f"_v_{c}").isNotNull() for c in PAYLOAD_COLUMNS}
+    patched = {c: F.col(f"_c_{c}.v").isNotNull() for c in PAYLOAD_COLUMNS}
     merged_text = {
-        c: F.when(patched[c], F.col(f"_v_{c}")).otherwise(F.col(c).cast("string")) for c in PAYLOAD_COLUMNS
+        c: F.when(patched[c], F.col(f"_c_{c}.v")).otherwise(F.col(c).cast("string")) for c in PAYLOAD_COLUMNS
     }
     first_changes = [
-        F.when(patched[c] & ~F.col(f"_f_{c}.typed").eqNullSafe(F.col(c).cast("string")), F.col(f"_f_{c}.ts"))
+        F.when(patched[c] & ~F.col(f"_c_{c}.ft").eqNullSafe(F.col(c).cast("string")), F.col(f"_c_{c}.fts"))
         for c in PAYLOAD_COLUMNS
     ]
     changed_ts = F.greatest(F.col("_changed_later"), *first_changes)
@@ -129,7 +139,7 @@ def merge_rows(apps: DataFrame, patches: DataFrame) -> DataFrame:
     updated = F.coalesce(F.greatest(F.col("updated_at"), utc_wall(changed_ts)), created)
 
     out = [F.col("id"), F.col("submission_id")]
-    out += [F.when(patched[c], typed(c, F.col(f"_v_{c}"))).otherwise(F.col(c)).alias(c) for c in PAYLOAD_COLUMNS]
+    out += [F.when(patched[c], typed(c, F.col(f"_c_{c}.v"))).otherwise(F.col(c)).alias(c) for c in PAYLOAD_COLUMNS]
     out += [created.alias("created_at"), updated.alias("updated_at"), F.col("status")]
     out += [
         F.coalesce(F.col("_existed"), F.lit(False)).alias("_existed"),
@@ -137,7 +147,7 @@ def merge_rows(apps: DataFrame, patches: DataFrame) -> DataFrame:
         F.col("_first.seq").alias("_first_seq"),
         _violations(merged_text, patched).alias("_violations"),
     ]
-    return joined.select(*out).checkpoint(eager=True)
+    return materialize(joined.select(*out), "merged-rows")
 
 
 def insert_ranks(new_keys: DataFrame) -> DataFrame:

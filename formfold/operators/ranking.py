@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formfold.sources.storage import checkpoint_dir
+from formfold.sources.storage import materialize
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -13,18 +13,22 @@ _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the l
 def dense_positions(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order_cols`` order.
 
-    The rows are range-partitioned and sorted, then checkpointed so that the
-    partition layout is fixed; each row's position is its index within its
-    partition plus the row count of all earlier partitions. Only the
-    per-partition counts (one row per partition, a bound set by the shuffle
-    partition count) are broadcast; no step gathers all rows in one task.
-    The order must be total (unique keys) for positions to be repeatable.
+    The rows are range-partitioned and sorted; each row's partition and its
+    index within the partition are recorded in the same pass and written
+    once, and its position is that index plus the row count of all earlier
+    partitions. Only the per-partition counts (one row per partition, a bound
+    set by the shuffle partition count) are broadcast; no step gathers all
+    rows in one task. The order must be total (unique keys) for positions
+    to be repeatable.
     """
-    checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order_cols).checkpoint(eager=True)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"),
-                                                                  _PARTITION_BITS)
+    pid = F.spark_partition_id()
+    tagged = materialize(
+        df.orderBy(*order_cols).select(
+            "*",
+            pid.alias("_pid"),
+            (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _PARTITION_BITS)).alias("_local"),
+        ),
+        "ranked",
     )
     offsets = (
         tagged.groupBy("_pid")

@@ -16,7 +16,8 @@ events:
 2. Session starts are the chain ``s0, next(s0), next(next(s0)), ...``. The
    chain is collected by pointer doubling: jump tables ``next^(2^j)`` are
    self-joins on the event id, and the set of starts doubles each round, so
-   ``log2(sessions per browser)`` rounds suffice. Each round is checkpointed.
+   ``log2(sessions per browser)`` rounds suffice. Each round is written to
+   the shared checkpoint folder, which cuts the lineage.
 3. Every event belongs to the latest start at or before it. Starts are at
    least ``hours`` apart, so at most one start falls in each ``hours``-long
    bucket, and an event's start lies in its own bucket or the one before:
@@ -28,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formfold.sources.storage import checkpoint_dir
+from formfold.sources.storage import materialize
 
 _US_PER_HOUR = 3600 * 1_000_000
 
@@ -82,28 +83,25 @@ def _next_events(keyed: DataFrame, hours: int) -> DataFrame:
 
 def session_starts(keyed: DataFrame, hours: int) -> DataFrame:
     """``(_k, _s, _us)`` of every session start, by pointer doubling."""
-    spark = keyed.sparkSession
-    checkpoint_dir(spark)
-    jump = _next_events(keyed, hours).select("_s", F.col("_next.s").alias("_to")).checkpoint(eager=True)
-    starts = (
+    jump = materialize(_next_events(keyed, hours).select("_s", F.col("_next.s").alias("_to")), "session-jumps")
+    starts = materialize(
         keyed.groupBy("_k")
         .agg(F.min(F.struct(F.col("_us").alias("t"), F.col("_s").alias("s"))).alias("_f"))
-        .select(F.col("_f.s").alias("_s"))
-        .checkpoint(eager=True)
+        .select(F.col("_f.s").alias("_s")),
+        "session-starts",
     )
     size = starts.count()
     while True:
         reached = starts.join(jump, "_s").where(F.col("_to").isNotNull()).select(F.col("_to").alias("_s"))
-        grown = starts.unionByName(reached).checkpoint(eager=True)
+        grown = materialize(starts.unionByName(reached), "session-starts")
         new_size = grown.count()
         if new_size == size:
             break
         starts, size = grown, new_size
         nxt = jump.select(F.col("_s").alias("_mid"), F.col("_to").alias("_to2"))
-        jump = (
-            jump.join(nxt, jump["_to"] == nxt["_mid"], "left")
-            .select("_s", F.col("_to2").alias("_to"))
-            .checkpoint(eager=True)
+        jump = materialize(
+            jump.join(nxt, jump["_to"] == nxt["_mid"], "left").select("_s", F.col("_to2").alias("_to")),
+            "session-jumps",
         )
     return keyed.join(starts, "_s").select("_k", "_s", "_us")
 
@@ -116,11 +114,11 @@ def sessionize(df: DataFrame, key: str, ts: str, tie: str, hours: int = 24) -> D
     """
     bucket_us = hours * _US_PER_HOUR
     base = df.withColumn("_k", F.col(key)).withColumn("_s", F.col(tie)).withColumn("_us", F.unix_micros(ts))
-    checkpoint_dir(df.sparkSession)
-    keyed = (
-        base.where(F.col("_k").isNotNull())
-        .select("_k", "_s", "_us", F.floor(F.col("_us") / _US_PER_HOUR).alias("_b"))
-        .checkpoint(eager=True)
+    keyed = materialize(
+        base.where(F.col("_k").isNotNull()).select(
+            "_k", "_s", "_us", F.floor(F.col("_us") / _US_PER_HOUR).alias("_b")
+        ),
+        "session-events",
     )
     starts = session_starts(keyed, hours)
     numbered = starts.withColumn(

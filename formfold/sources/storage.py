@@ -108,3 +108,17 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest complete snapshot, or None."""
     names = complete_snapshots(spark, table_dir)
     return os.path.join(table_dir, names[-1]) if names else None
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a table under the shared checkpoint folder and
+    read it back, cutting the lineage.
+
+    Unlike ``Dataset.checkpoint``, which computes its input a second time to
+    save it, this computes the input once. Tasks lost later re-read the
+    written files instead of recomputing the stages before them.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "formfold-stages", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
