@@ -22,7 +22,7 @@ from formfold.operators.uploads import (
 )
 from formfold.schema import DEFAULT_BASE_URL
 from formfold.sources.form_posts import known_form, submissions
-from formfold.sources.storage import write_snapshot
+from formfold.sources.storage import materialize, write_snapshot
 
 # Copies of one redelivered post are numbered in chunks of this many rows, so
 # a post delivered very many times is expanded by many tasks, not one.
@@ -42,11 +42,16 @@ class Intake:
 
 def prepare_intake(posts: DataFrame, temp_files: DataFrame, registry: DataFrame,
                    base_url: str = DEFAULT_BASE_URL) -> Intake:
-    """Keyed submissions, their files with admission and names, and patches."""
-    subs = resolve_submission_ids(submissions(posts))
+    """Keyed submissions, their files with admission and names, and patches.
+
+    The de-duplicated, keyed submissions and the stored-file rows feed
+    several branches (files, signatures, patches, overrides), so each is
+    written once as a stage table instead of being recomputed per branch.
+    """
+    subs = materialize(resolve_submission_ids(submissions(posts)), "submissions")
     files = flatten_uploads(subs)
     checked = admit_uploads(files, temp_files)
-    stored = name_uploads(checked.where(F.col("admitted")), base_url)
+    stored = materialize(name_uploads(checked.where(F.col("admitted")), base_url), "stored-files")
     patches = build_patches(subs, registry, upload_overrides(stored), base_url)
     return Intake(subs, files, checked, stored, patches)
 

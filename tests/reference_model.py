@@ -254,6 +254,7 @@ def upsert(tables_dir, patches):
         row = apps[key]
         first.setdefault(key, (p["ts"], p["seq"]))
         for col, v in p["patch"].items():
+            row.setdefault("_text", {})[col] = v
             new = typed(col, v)
             if as_text(new) != as_text(row.get(col)):
                 changed[key] = max(changed.get(key, p["ts"]), p["ts"])
