@@ -10,7 +10,7 @@ older values before they turn NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
@@ -63,17 +63,36 @@ def typed_text_by_name(column: Column, v: Column) -> Column:
 
 
 def _per_column(patches: DataFrame) -> DataFrame:
-    """Per (key, column): last write, first write and the latest later write
-    that changed the stored value. Patches of one column are ordered by
-    ``(ts, seq)`` and each is compared with the one before it."""
+    """Per (key, column): last write, first write and ``changed_later``, the
+    time of the latest write after the first that changed the stored value.
+
+    Writes of one column are ordered by ``(ts, seq)``. The latest change is
+    where the final run of equal stored values begins: the first write after
+    the last write whose stored value differs from the final one (NULL if
+    none differs). Both steps are aggregates that combine map-side, joined
+    once on (key, column), so a key with a very large share of all patches
+    is never sorted or buffered in one task.
+    """
     long = explode_patches(patches).withColumn("typed", typed_text_by_name(F.col("column"), F.col("value")))
-    w = Window.partitionBy("submission_id", "column").orderBy("ts", "seq")
-    long = long.withColumn("_prev", F.lag("typed").over(w)).withColumn("_rn", F.row_number().over(w))
-    changed_later = F.when((F.col("_rn") > 1) & ~F.col("typed").eqNullSafe(F.col("_prev")), F.col("ts"))
-    return long.groupBy("submission_id", "column").agg(
+    ends = long.groupBy("submission_id", "column").agg(
         F.max(F.struct("ts", "seq", "value")).alias("last"),
         F.min(F.struct("ts", "seq", "typed")).alias("first"),
-        F.max(changed_later).alias("changed_later"),
+    )
+    final_typed = typed_text_by_name(F.col("column"), F.col("last.value"))
+    differs = long.join(
+        ends.select("submission_id", "column", final_typed.alias("_final")), ["submission_id", "column"]
+    ).where(~F.col("typed").eqNullSafe(F.col("_final")))
+    last_other = differs.groupBy("submission_id", "column").agg(
+        F.max(F.struct("ts", "seq")).alias("_other")
+    )
+    after = (
+        long.join(last_other, ["submission_id", "column"])
+        .where(F.struct("ts", "seq") > F.col("_other"))
+        .groupBy("submission_id", "column")
+        .agg(F.min(F.struct("ts", "seq")).alias("_change"))
+    )
+    return ends.join(after, ["submission_id", "column"], "left").select(
+        "submission_id", "column", "last", "first", F.col("_change.ts").alias("changed_later")
     )
 
 

@@ -41,17 +41,21 @@ class Intake:
 
 
 def prepare_intake(posts: DataFrame, temp_files: DataFrame, registry: DataFrame,
-                   base_url: str = DEFAULT_BASE_URL) -> Intake:
+                   base_url: str = DEFAULT_BASE_URL, stage: bool = False) -> Intake:
     """Keyed submissions, their files with admission and names, and patches.
 
     The de-duplicated, keyed submissions and the stored-file rows feed
-    several branches (files, signatures, patches, overrides), so each is
-    written once as a stage table instead of being recomputed per branch.
+    several branches (files, signatures, patches, overrides). Within one
+    query Spark reuses their shuffles, so by default all stages stay lazy.
+    With ``stage=True`` (jobs that run several actions over the same
+    intake) each is written once as a stage table in the shared checkpoint
+    folder instead of being recomputed per action.
     """
-    subs = materialize(resolve_submission_ids(submissions(posts)), "submissions")
+    keep = materialize if stage else (lambda df, _label: df)
+    subs = keep(resolve_submission_ids(submissions(posts)), "submissions")
     files = flatten_uploads(subs)
     checked = admit_uploads(files, temp_files)
-    stored = materialize(name_uploads(checked.where(F.col("admitted")), base_url), "stored-files")
+    stored = keep(name_uploads(checked.where(F.col("admitted")), base_url), "stored-files")
     patches = build_patches(subs, registry, upload_overrides(stored), base_url)
     return Intake(subs, files, checked, stored, patches)
 
@@ -119,7 +123,7 @@ def run_intake_batch(apps: DataFrame, posts: DataFrame, temp_files: DataFrame, r
     the new complete snapshot. Returns the snapshot as read back.
     """
     spark = apps.sparkSession
-    intake = prepare_intake(posts, temp_files, registry, base_url)
+    intake = prepare_intake(posts, temp_files, registry, base_url, stage=True)
     quarantine_form_posts(posts, intake.patches).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     blobs = blob_rows(intake, temp_files, base_url)
     blobs.write.mode("overwrite").parquet(os.path.join(out_dir, "blobs"))
