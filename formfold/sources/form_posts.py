@@ -55,12 +55,17 @@ def read_form_posts(posts: DataFrame, keep_files: bool = True) -> DataFrame:
     copies collapses before the shuffle. No row is dropped by form.
     """
     extra = FILE_COLUMNS if keep_files else ()
-    needed = ["seq", "ts", "browser_id", "posted_id", "cookie_id", "is_ajax", "action", "form_name",
+    needed = ["ts", "browser_id", "posted_id", "cookie_id", "is_ajax", "action", "form_name",
               "page_path", "post_form_fields", "post_fields", "request_fields", "terms_accepted", "ca_ny",
               *extra]
+    # The row travels as one struct through the de-duplication, so every
+    # branch built on these submissions (files, signatures, patches) plans
+    # the same shuffle and Spark runs it once and reuses it.
     return (
-        posts.select(*needed)
-        .dropDuplicates(["seq"])
+        posts.select("seq", F.struct(*needed).alias("_post"))
+        .groupBy("seq")
+        .agg(F.first("_post").alias("_post"))
+        .select("seq", "_post.*")
         .select(
             *[c for c in SUBMISSION_COLUMNS if c not in ("fields", "bag_source")],
             field_bag().alias("fields"),
