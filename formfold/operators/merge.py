@@ -71,9 +71,14 @@ def _per_column(patches: DataFrame) -> DataFrame:
     the last write whose stored value differs from the final one (NULL if
     none differs). Both steps are aggregates that combine map-side, joined
     once on (key, column), so a key with a very large share of all patches
-    is never sorted or buffered in one task.
+    is never sorted or buffered in one task. The exploded writes feed three
+    steps, so they are written once to the checkpoint folder rather than
+    derived from the posts three times.
     """
-    long = explode_patches(patches).withColumn("typed", typed_text_by_name(F.col("column"), F.col("value")))
+    long = materialize(
+        explode_patches(patches).withColumn("typed", typed_text_by_name(F.col("column"), F.col("value"))),
+        "patch-writes",
+    )
     ends = long.groupBy("submission_id", "column").agg(
         F.max(F.struct("ts", "seq", "value")).alias("last"),
         F.min(F.struct("ts", "seq", "typed")).alias("first"),
