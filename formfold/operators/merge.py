@@ -62,7 +62,7 @@ def typed_text_by_name(column: Column, v: Column) -> Column:
     )
 
 
-def _per_column(patches: DataFrame) -> DataFrame:
+def _per_column(patches: DataFrame, stage: bool = True) -> DataFrame:
     """Per (key, column): last write, first write and ``changed_later``, the
     time of the latest write after the first that changed the stored value.
 
@@ -72,13 +72,13 @@ def _per_column(patches: DataFrame) -> DataFrame:
     none differs). Both steps are aggregates that combine map-side, joined
     once on (key, column), so a key with a very large share of all patches
     is never sorted or buffered in one task. The exploded writes feed three
-    steps, so they are written once to the checkpoint folder rather than
-    derived from the posts three times.
+    steps, so with ``stage`` they are written once to the checkpoint folder
+    rather than derived from the posts three times (patches that are
+    already a stored table need no stage).
     """
-    long = materialize(
-        explode_patches(patches).withColumn("typed", typed_text_by_name(F.col("column"), F.col("value"))),
-        "patch-writes",
-    )
+    long = explode_patches(patches).withColumn("typed", typed_text_by_name(F.col("column"), F.col("value")))
+    if stage:
+        long = materialize(long, "patch-writes")
     ends = long.groupBy("submission_id", "column").agg(
         F.max(F.struct("ts", "seq", "value")).alias("last"),
         F.min(F.struct("ts", "seq", "typed")).alias("first"),
@@ -136,14 +136,16 @@ def _violations(merged_text: dict[str, Column], patched: dict[str, Column]) -> C
     return F.array_compact(F.array(*checks))
 
 
-def merge_rows(apps: DataFrame, patches: DataFrame) -> DataFrame:
+def merge_rows(apps: DataFrame, patches: DataFrame, stage: bool = True) -> DataFrame:
     """Upserted rows without new ids, written once to the checkpoint folder.
 
     Columns: the 56 application columns (``id`` NULL for new keys), then
     ``_existed`` (the key was in ``apps``), ``_first_ts``/``_first_seq``
     (its first patch) and ``_violations``. ``status`` is never changed.
+    ``stage=False`` skips the stage table of exploded writes, for patches
+    read from stored tables.
     """
-    per_key = _per_key(_per_column(patches))
+    per_key = _per_key(_per_column(patches, stage))
     existing = apps.withColumn("_existed", F.lit(True))
     joined = existing.join(per_key, "submission_id", "full_outer").select(
         "*",

@@ -124,7 +124,8 @@ class ApplicationStream:
                     .alias("redelivered"))
             .where(F.col("redelivered") > 0)
         )
-        empty_posts = posts.select("seq").join(intake.patches.select("seq"), "seq", "left_anti").select(
+        new_patches = spark.read.parquet(self._log("patches", batch_id))
+        empty_posts = posts.select("seq").join(new_patches.select("seq"), "seq", "left_anti").select(
             F.lit("post").alias("kind"), "seq", F.lit("empty_patch").alias("reason")
         )
         bad_bodies = requests.where(F.col("status_code") != 200).select(
@@ -134,7 +135,6 @@ class ApplicationStream:
             empty_posts
         ).unionByName(bad_bodies).write.mode("overwrite").parquet(self._log("quarantine", batch_id))
 
-        new_patches = spark.read.parquet(self._log("patches", batch_id))
         new_requests = spark.read.parquet(self._log("requests", batch_id))
         touched = (
             new_patches.select("submission_id")
@@ -149,7 +149,7 @@ class ApplicationStream:
                                       "message string, keys array<string>")
         history = all_patches.join(touched, "submission_id", "left_semi").dropDuplicates(["seq"])
         base_touched = self.base_apps.join(touched, "submission_id", "left_semi")
-        rows = merge_rows(base_touched, history)
+        rows = merge_rows(base_touched, history, stage=False)
 
         # Registry of keys created by the stream, with their first patch.
         keys_path = self.path("new_keys", snapshot_name(batch_id))
