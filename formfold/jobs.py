@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formfold.functions.times import utc_wall
 from formfold.operators import accept as acc
 from formfold.operators import cleanse, steps
 from formfold.operators.dimensions import industry_taxonomy as _taxonomy
@@ -45,6 +46,7 @@ from formfold.operators.sessions import sessionize
 from formfold.operators.signatures import extract_signatures as _extract_signatures
 from formfold.operators.uploads import attach_upload_urls as _attach
 from formfold.operators.uploads import collect_upload_urls as _collect
+from formfold.operators.uploads import storage_report as _storage_report
 from formfold.operators.uploads import store_uploads as _store
 from formfold.plans.accept import run_accept_batch, run_export_pending
 from formfold.plans.intake import Intake, prepare_intake, run_intake_batch
@@ -203,6 +205,12 @@ def upload_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def upload_storage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes stored per form, field and day, to size blob storage
+    and spot unusually large uploads."""
+    return _storage_report(_intake(spark, tables_dir).stored_files, Tables(spark, tables_dir).temp_files)
+
+
 def statement_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bank-statement posts against the number of statements the browser asks for."""
     return steps.statement_coverage(_submissions(Tables(spark, tables_dir).form_posts))
@@ -339,6 +347,22 @@ def pending_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.pending_applications(_accepted(spark, tables_dir)).select(*APPLICATION_NAMES)
 
 
+# Pending rows idle this long are due for a follow-up.
+STALE_AFTER_HOURS = 7 * 24
+
+
+def stale_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending applications (after all posts and accepts) whose last change
+    is at least a week before the latest post or accept request in the
+    inputs. The as-of time comes from the data, never the clock, so reruns
+    agree; it is one number through the driver."""
+    t = Tables(spark, tables_dir)
+    activity = t.form_posts.select("ts").unionByName(t.accept_bodies.select("ts"))
+    latest_us = activity.agg(F.max(F.unix_micros("ts"))).first()[0]
+    as_of = utc_wall(F.timestamp_micros(F.lit(latest_us)))
+    return acc.stale_pending(_accepted(spark, tables_dir), as_of, STALE_AFTER_HOURS)
+
+
 def ensure_applications_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The application table in its full 56-column form."""
     return _ensure(spark, table_path(tables_dir, "applications"))

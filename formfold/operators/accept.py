@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
@@ -119,3 +119,19 @@ def export_records(apps: DataFrame) -> DataFrame:
         fields.append(c.cast("string").alias(name))
     record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return apps.select("submission_id", record.alias("record"))
+
+
+def stale_pending(apps: DataFrame, as_of: Column, min_idle_hours: int) -> DataFrame:
+    """Pending applications whose last change is at least ``min_idle_hours``
+    before ``as_of`` (a UTC wall time), for back-office follow-up.
+
+    ``idle_hours`` counts whole hours since ``updated_at``. A row-local
+    filter on top of the pending predicate: no shuffle.
+    """
+    return (
+        pending_applications(apps)
+        .select("id", "submission_id", "created_at", "updated_at", as_of.alias("as_of"))
+        .withColumn("idle_hours", F.expr("timestampdiff(HOUR, updated_at, as_of)"))
+        .where(F.col("idle_hours") >= min_idle_hours)
+        .select("id", "submission_id", "created_at", "updated_at", "idle_hours", "as_of")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formfold.functions.files import file_extension, sanitize_file_name
+from formfold.functions.times import utc_wall
 from formfold.schema import DEFAULT_BASE_URL, MAX_UPLOAD_BYTES
 
 FILE_TYPE = (
@@ -203,3 +204,25 @@ def upload_overrides(named: DataFrame) -> DataFrame:
     return per_field.groupBy("seq").agg(
         F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("overrides")
     )
+
+
+def storage_report(named: DataFrame, temp_files: DataFrame) -> DataFrame:
+    """Bytes stored per form, field and UTC day of the post.
+
+    ``named`` are admitted files with their ``form_name`` and post ``ts``;
+    the byte count is the length of the stored content, so a file whose
+    temp bytes are gone counts nowhere. Only the temp-file name and length
+    cross the join, never the bytes themselves, and the sums combine
+    map-side before the shuffle on the report key.
+    """
+    sizes = temp_files.select(F.col("tmp_name").alias("_tmp"), F.octet_length("content").cast("bigint").alias("_n"))
+    day = F.to_date(utc_wall(F.col("ts")))
+    return (
+        named.join(sizes, named["tmp_name"] == sizes["_tmp"], "inner")
+        .groupBy("form_name", "field", day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("_n").cast("bigint").alias("total_bytes"),
+            F.max("_n").cast("bigint").alias("max_bytes"),
+        )
+    )
