@@ -284,6 +284,13 @@ def application_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.application_progress(_intake(spark, tables_dir).patches)
 
 
+def application_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per creation week, how many applications reached each step, from the
+    table as it stands after all posts."""
+    merged = _merged(spark, tables_dir)
+    return steps.application_funnel(_upsert(merged), Tables(spark, tables_dir).form_fields)
+
+
 def quarantine_form_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form-post rows that write nothing, with the first reason, written to their own table."""
     posts = Tables(spark, tables_dir).form_posts

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
+from formfold.operators.dimensions import broadcast_if_small
 from formfold.operators.uploads import post_files
-from formfold.schema import FORMS, NEXT_STEPS, STEPS
+from formfold.schema import FORMS, NEXT_STEPS, PAYLOAD_COLUMNS, STEPS
 
 STATEMENT_FIELDS = tuple(f"last4_bank_statement{i}" for i in range(1, 5))
 REQUIRED_DOCUMENTS = {"id_verification_form": "driver_license", "voided_check_form": "voided_check"}
@@ -93,3 +94,45 @@ def application_progress(patches: DataFrame) -> DataFrame:
         F.try_element_at(steps, F.try_element_at(done, F.lit(-1))).alias("next_step"),
         "n_patches",
     )
+
+
+def application_funnel(apps: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per creation week and application step: applications created that
+    week and how many hold data from that step's form (any of the form's
+    columns set in the current table, hidden values included).
+
+    The table is unpivoted to one row per set column, matched to its form
+    through the registry (broadcast after a size check) and reduced to
+    distinct (key, form) pairs, at most one per form for any key. Weeks
+    start on Monday of the UTC wall date. Each week lists all six steps,
+    expanded from that week's own row, so a step nobody reached shows 0.
+    """
+    week = F.date_sub(F.next_day(F.to_date("created_at"), "Mon"), 7)
+    value_cols = list(PAYLOAD_COLUMNS)
+    base = apps.select(
+        "submission_id", week.alias("week_start"), *[F.col(c).cast("string").alias(c) for c in value_cols]
+    )
+    written = base.unpivot(["submission_id", "week_start"], value_cols, "column", "value").where(
+        F.col("value").isNotNull()
+    )
+    forms = broadcast_if_small(registry.select(F.col("field").alias("column"), "form_name"))
+    reached = (
+        written.join(forms, "column")
+        .select("submission_id", "week_start", "form_name")
+        .distinct()
+        .groupBy("week_start", "form_name")
+        .agg(F.count(F.lit(1)).alias("n_reached"))
+    )
+    created = apps.groupBy(week.alias("week_start")).agg(F.count(F.lit(1)).alias("n_created"))
+    grid = created.select(
+        "week_start", "n_created", F.posexplode(F.array(*[F.lit(f) for f in FORMS])).alias("_pos", "form_name")
+    )
+    n_reached = F.coalesce(F.col("n_reached"), F.lit(0)).cast("bigint")
+    return grid.join(reached, ["week_start", "form_name"], "left").select(
+        "week_start",
+        (F.col("_pos") + 1).cast("int").alias("step"),
+        "form_name",
+        F.col("n_created").cast("bigint").alias("n_created"),
+        n_reached.alias("n_reached"),
+        (n_reached / F.col("n_created")).alias("share"),
+    )

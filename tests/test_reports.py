@@ -49,3 +49,27 @@ def test_stale_pending(spark, folder):
     got = jobs.stale_pending(spark, folder).select("id", "submission_id", "idle_hours", "as_of").collect()
     assert want
     assert rows_of(got) == rows_of(want)
+
+
+def test_application_funnel(spark, folder):
+    table = jobs.upsert_applications(spark, folder).collect()
+    form_of = {r["field"]: r["form_name"] for r in ref.load(folder, "form_fields")}
+    steps = ("basic", "bank_statements_doc_form", "business_inform", "owner_inform",
+             "id_verification_form", "voided_check_form")
+    created: dict[dt.date, int] = {}
+    reached: dict[tuple, int] = {}
+    for row in table:
+        day = row["created_at"].date()
+        week = day - dt.timedelta(days=day.weekday())
+        created[week] = created.get(week, 0) + 1
+        for form in {form_of[c] for c, v in row.asDict().items() if c in form_of and v is not None}:
+            reached[(week, form)] = reached.get((week, form), 0) + 1
+    want = [
+        (week, i + 1, form, n, reached.get((week, form), 0), reached.get((week, form), 0) / n)
+        for week, n in created.items()
+        for i, form in enumerate(steps)
+    ]
+    got = jobs.application_funnel(spark, folder).select(
+        "week_start", "step", "form_name", "n_created", "n_reached", "share"
+    ).collect()
+    assert rows_of(got) == rows_of(want)
