@@ -42,16 +42,6 @@ def strict_decimal(v: Column) -> Column:
     return F.when(v.rlike(PLAIN_DECIMAL), v.try_cast(DECIMAL_TYPE))
 
 
-def typed(column: str, v: Column) -> Column:
-    """Text ``v`` as stored in ``column``."""
-    kind = PAYLOAD_TYPES[column]
-    if kind == "date":
-        return strict_date(v)
-    if kind.startswith("decimal"):
-        return strict_decimal(v)
-    return v
-
-
 def typed_text_by_name(column: Column, v: Column) -> Column:
     """Stored value of text ``v`` in the column named by ``column``, as text,
     so values of different columns can be compared in one long table."""
@@ -120,20 +110,31 @@ def _per_key(per_column: DataFrame) -> DataFrame:
     )
 
 
-def _violations(merged_text: dict[str, Column], patched: dict[str, Column]) -> Column:
+def _sql_typed(column: str, v: str) -> str:
+    """SQL text of ``typed``: text ``v`` as stored in ``column``."""
+    kind = PAYLOAD_TYPES[column]
+    if kind == "date":
+        return f"(CASE WHEN {v} RLIKE r'{ISO_DATE}' THEN try_to_date({v}, 'yyyy-MM-dd') END)"
+    if kind.startswith("decimal"):
+        return f"(CASE WHEN {v} RLIKE r'{PLAIN_DECIMAL}' THEN try_cast({v} AS {DECIMAL_TYPE}) END)"
+    return v
+
+
+def _sql_violations(patched: dict[str, str], merged_text: dict[str, str]) -> str:
+    """SQL text of the ``(column, rule)`` array of a merged row."""
     checks = []
     for c in PAYLOAD_COLUMNS:
-        v = F.col(f"_c_{c}.v")
-        if c in DATE_COLUMNS:
-            bad = patched[c] & (v != "") & strict_date(v).isNull()
-            checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.lit("bad_date").alias("rule"))))
-        elif c in DECIMAL_COLUMNS:
-            bad = patched[c] & (v != "") & strict_decimal(v).isNull()
-            checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.lit("bad_decimal").alias("rule"))))
+        v = f"`_c_{c}`.v"
+        if c in DATE_COLUMNS or c in DECIMAL_COLUMNS:
+            rule = "bad_date" if c in DATE_COLUMNS else "bad_decimal"
+            bad = f"{patched[c]} AND {v} != '' AND {_sql_typed(c, v)} IS NULL"
         elif c in VARCHAR_LIMITS:
-            long_text = F.length(merged_text[c]) > VARCHAR_LIMITS[c]
-            checks.append(F.when(long_text, F.struct(F.lit(c).alias("column"), F.lit("too_long").alias("rule"))))
-    return F.array_compact(F.array(*checks))
+            rule = "too_long"
+            bad = f"length({merged_text[c]}) > {VARCHAR_LIMITS[c]}"
+        else:
+            continue
+        checks.append(f"CASE WHEN {bad} THEN named_struct('column', '{c}', 'rule', '{rule}') END")
+    return f"array_compact(array({', '.join(checks)}))"
 
 
 def merge_rows(apps: DataFrame, patches: DataFrame, stage: bool = True) -> DataFrame:
@@ -144,36 +145,43 @@ def merge_rows(apps: DataFrame, patches: DataFrame, stage: bool = True) -> DataF
     (its first patch) and ``_violations``. ``status`` is never changed.
     ``stage=False`` skips the stage table of exploded writes, for patches
     read from stored tables.
+
+    The per-column expressions are written as SQL text and parsed by Spark
+    in one call each; built from Python column objects, the 51 columns take
+    thousands of calls into the JVM and seconds of driver time per job.
     """
     per_key = _per_key(_per_column(patches, stage))
     existing = apps.withColumn("_existed", F.lit(True))
     joined = existing.join(per_key, "submission_id", "full_outer").select(
-        "*",
-        *[F.try_element_at("_cols", F.lit(c)).alias(f"_c_{c}") for c in PAYLOAD_COLUMNS],
+        "*", *[F.expr(f"try_element_at(_cols, '{c}')").alias(f"_c_{c}") for c in PAYLOAD_COLUMNS]
     )
 
-    patched = {c: F.col(f"_c_{c}.v").isNotNull() for c in PAYLOAD_COLUMNS}
+    patched = {c: f"(`_c_{c}`.v IS NOT NULL)" for c in PAYLOAD_COLUMNS}
     merged_text = {
-        c: F.when(patched[c], F.col(f"_c_{c}.v")).otherwise(F.col(c).cast("string")) for c in PAYLOAD_COLUMNS
+        c: f"(CASE WHEN {patched[c]} THEN `_c_{c}`.v ELSE CAST(`{c}` AS STRING) END)" for c in PAYLOAD_COLUMNS
     }
     first_changes = [
-        F.when(patched[c] & ~F.col(f"_c_{c}.ft").eqNullSafe(F.col(c).cast("string")), F.col(f"_c_{c}.fts"))
+        f"CASE WHEN {patched[c]} AND NOT (`_c_{c}`.ft <=> CAST(`{c}` AS STRING)) THEN `_c_{c}`.fts END"
         for c in PAYLOAD_COLUMNS
     ]
-    changed_ts = F.greatest(F.col("_changed_later"), *first_changes)
+    changed_ts = F.expr(f"greatest(_changed_later, {', '.join(first_changes)})")
     created = F.coalesce(F.col("created_at"), utc_wall(F.col("_first.ts")))
     updated = F.coalesce(F.greatest(F.col("updated_at"), utc_wall(changed_ts)), created)
 
     out = [F.col("id"), F.col("submission_id")]
-    out += [F.when(patched[c], typed(c, F.col(f"_c_{c}.v"))).otherwise(F.col(c)).alias(c) for c in PAYLOAD_COLUMNS]
+    out += [
+        F.expr(f"CASE WHEN {patched[c]} THEN {_sql_typed(c, f'`_c_{c}`.v')} ELSE `{c}` END").alias(c)
+        for c in PAYLOAD_COLUMNS
+    ]
     out += [created.alias("created_at"), updated.alias("updated_at"), F.col("status")]
     out += [
         F.coalesce(F.col("_existed"), F.lit(False)).alias("_existed"),
         F.col("_first.ts").alias("_first_ts"),
         F.col("_first.seq").alias("_first_seq"),
-        _violations(merged_text, patched).alias("_violations"),
+        F.expr(_sql_violations(patched, merged_text)).alias("_violations"),
     ]
-    return materialize(joined.select(*out), "merged-rows")
+    rows = joined.select(*out)
+    return materialize(rows, "merged-rows")
 
 
 def insert_ranks(new_keys: DataFrame) -> DataFrame:
