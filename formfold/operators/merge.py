@@ -1,11 +1,12 @@
 """Merging patches into the application table.
 
-``merge_applications`` computes, in one pass over the patches, everything
-the upsert needs: the last value of each column, whether each write changed
-the row (for ``updated_at``), the first patch of each key (for ``created_at``,
-insert order and new ids) and the type and length violations. Values are
-folded as text first and cast second, so '' and bad text still overwrite
-older values before they turn NULL.
+``merge_applications`` computes everything the upsert needs with
+aggregates over the patches' (key, column, value) writes: the last value of
+each column, when a write last changed the row (for ``updated_at``), the
+first patch of each key (for ``created_at``, insert order and new ids) and
+the type and length violations. Values are folded as text first and cast
+second, so '' and bad text still overwrite older values before they turn
+NULL. No step sorts or buffers all writes of one key in one task.
 """
 
 from __future__ import annotations
