@@ -16,7 +16,8 @@ events:
 2. Session starts are the chain ``s0, next(s0), next(next(s0)), ...``. The
    chain is collected by pointer doubling: jump tables ``next^(2^j)`` are
    self-joins on the event id, and the set of starts doubles each round, so
-   ``log2(sessions per browser)`` rounds suffice. Each round is written to
+   ``log2(sessions per browser)`` rounds suffice; that count is bounded
+   from each browser's time span before the first round. Each round is written to
    the shared checkpoint folder, which cuts the lineage.
 3. Every event belongs to the latest start at or before it. Starts are at
    least ``hours`` apart, so at most one start falls in each ``hours``-long
@@ -81,28 +82,44 @@ def _next_events(keyed: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def session_starts(keyed: DataFrame, hours: int) -> DataFrame:
-    """``(_k, _s, _us)`` of every session start, by pointer doubling."""
-    jump = materialize(_next_events(keyed, hours).select("_s", F.col("_next.s").alias("_to")), "session-jumps")
-    starts = materialize(
+def doubling_rounds(keyed: DataFrame, hours: int) -> int:
+    """Rounds of pointer doubling that reach every start of every browser.
+
+    Starts are at least ``hours`` apart, so a browser whose events span
+    ``d`` has at most ``floor(d / hours) + 1`` sessions, and ``r`` rounds
+    reach the first ``2**r`` starts of each chain. One number through the
+    driver, from one aggregate.
+    """
+    ttl = hours * _US_PER_HOUR
+    longest = (
         keyed.groupBy("_k")
-        .agg(F.min(F.struct(F.col("_us").alias("t"), F.col("_s").alias("s"))).alias("_f"))
-        .select(F.col("_f.s").alias("_s")),
-        "session-starts",
+        .agg((F.floor((F.max("_us") - F.min("_us")) / ttl) + 1).alias("_n"))
+        .agg(F.max("_n"))
+        .first()[0]
     )
-    size = starts.count()
-    while True:
+    return (int(longest) - 1).bit_length() if longest else 0
+
+
+def session_starts(keyed: DataFrame, hours: int) -> DataFrame:
+    """``(_k, _s, _us)`` of every session start, by pointer doubling.
+
+    The number of rounds is bounded up front (``doubling_rounds``), so no
+    round needs a count to see whether the set of starts still grows.
+    """
+    rounds = doubling_rounds(keyed, hours)
+    jump = materialize(_next_events(keyed, hours).select("_s", F.col("_next.s").alias("_to")), "session-jumps")
+    starts = keyed.groupBy("_k").agg(
+        F.min(F.struct(F.col("_us").alias("t"), F.col("_s").alias("s"))).alias("_f")
+    ).select(F.col("_f.s").alias("_s"))
+    for done in range(1, rounds + 1):
         reached = starts.join(jump, "_s").where(F.col("_to").isNotNull()).select(F.col("_to").alias("_s"))
-        grown = materialize(starts.unionByName(reached), "session-starts")
-        new_size = grown.count()
-        if new_size == size:
-            break
-        starts, size = grown, new_size
-        nxt = jump.select(F.col("_s").alias("_mid"), F.col("_to").alias("_to2"))
-        jump = materialize(
-            jump.join(nxt, jump["_to"] == nxt["_mid"], "left").select("_s", F.col("_to2").alias("_to")),
-            "session-jumps",
-        )
+        starts = materialize(starts.unionByName(reached), "session-starts")
+        if done < rounds:
+            nxt = jump.select(F.col("_s").alias("_mid"), F.col("_to").alias("_to2"))
+            jump = materialize(
+                jump.join(nxt, jump["_to"] == nxt["_mid"], "left").select("_s", F.col("_to2").alias("_to")),
+                "session-jumps",
+            )
     return keyed.join(starts, "_s").select("_k", "_s", "_us")
 
 
