@@ -208,13 +208,14 @@ def max_application_id(apps: DataFrame) -> int:
     return apps.agg(F.max("id")).first()[0] or 0
 
 
-def merge_applications(apps: DataFrame, patches: DataFrame) -> DataFrame:
+def merge_applications(apps: DataFrame, patches: DataFrame, stage: bool = True) -> DataFrame:
     """The upserted table with bookkeeping columns.
 
     New keys get ids above every existing id, growing with their first patch
-    in ``(ts, seq)`` order; existing rows are never renumbered.
+    in ``(ts, seq)`` order; existing rows are never renumbered. ``stage``
+    is passed to ``merge_rows`` (False when the patches are a stored table).
     """
-    rows = merge_rows(apps, patches)
+    rows = merge_rows(apps, patches, stage)
     new_keys = rows.where(~F.col("_existed")).select("submission_id", "_first_ts", "_first_seq")
     return with_new_ids(rows, insert_ranks(new_keys), max_application_id(apps))
 

@@ -48,15 +48,15 @@ def prepare_intake(posts: DataFrame, temp_files: DataFrame, registry: DataFrame,
     several branches (files, signatures, patches, overrides). Within one
     query Spark reuses their shuffles, so by default all stages stay lazy.
     With ``stage=True`` (jobs that run several actions over the same
-    intake) each is written once as a stage table in the shared checkpoint
-    folder instead of being recomputed per action.
+    intake) they and the patches are written once as stage tables in the
+    shared checkpoint folder instead of being recomputed per action.
     """
     keep = materialize if stage else (lambda df, _label: df)
     subs = keep(resolve_submission_ids(submissions(posts)), "submissions")
     files = flatten_uploads(subs)
     checked = admit_uploads(files, temp_files)
     stored = keep(name_uploads(checked.where(F.col("admitted")), base_url), "stored-files")
-    patches = build_patches(subs, registry, upload_overrides(stored), base_url)
+    patches = keep(build_patches(subs, registry, upload_overrides(stored), base_url), "patches")
     return Intake(subs, files, checked, stored, patches)
 
 
@@ -130,7 +130,7 @@ def run_intake_batch(apps: DataFrame, posts: DataFrame, temp_files: DataFrame, r
     spark.read.parquet(os.path.join(out_dir, "blobs")).drop("content").write.mode("overwrite").parquet(
         os.path.join(out_dir, "manifest")
     )
-    merged = merge_applications(apps, intake.patches)
+    merged = merge_applications(apps, intake.patches, stage=False)
     conform_applications(merged).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
     path = write_snapshot(upsert_applications(merged), os.path.join(out_dir, "applications"), batch_id)
     return spark.read.parquet(path)
