@@ -73,3 +73,17 @@ def test_application_funnel(spark, folder):
         "week_start", "step", "form_name", "n_created", "n_reached", "share"
     ).collect()
     assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("name", ["upload_storage_report", "stale_pending", "application_funnel"])
+def test_reports_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    folder = table_dir(data_root, "odd")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(rows_of(getattr(jobs, name)(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1]
