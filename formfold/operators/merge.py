@@ -244,18 +244,19 @@ def classify_patches(patches: DataFrame, apps: DataFrame) -> DataFrame:
     """'insert' for the first patch of a key missing from ``apps``, else 'update'.
 
     The first patch per key comes from an aggregate (map-side partial), not
-    a window, so a key with very many patches is not sorted in one task.
+    a window. Only those first patches of new keys are joined back, on
+    (key, seq), so the patches of a key with a very large share of all
+    posts are spread over tasks by their seq rather than meeting in one.
     """
-    firsts = patches.groupBy("submission_id").agg(F.min(F.struct("ts", "seq")).alias("_first"))
-    known = apps.select("submission_id").distinct().withColumn("_known", F.lit(True))
-    return (
-        patches.join(firsts, "submission_id")
-        .join(known, "submission_id", "left")
-        .select(
-            "seq",
-            "submission_id",
-            F.when(F.col("_known").isNull() & (F.col("_first.seq") == F.col("seq")), F.lit("insert"))
-            .otherwise(F.lit("update"))
-            .alias("action"),
-        )
+    known = apps.select("submission_id").distinct()
+    inserts = (
+        patches.groupBy("submission_id")
+        .agg(F.min(F.struct("ts", "seq")).alias("_first"))
+        .join(known, "submission_id", "left_anti")
+        .select("submission_id", F.col("_first.seq").alias("seq"), F.lit(True).alias("_insert"))
+    )
+    return patches.join(inserts, ["submission_id", "seq"], "left").select(
+        "seq",
+        "submission_id",
+        F.when(F.col("_insert"), F.lit("insert")).otherwise(F.lit("update")).alias("action"),
     )
