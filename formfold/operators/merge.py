@@ -60,9 +60,11 @@ def _per_column(patches: DataFrame, stage: bool = True) -> DataFrame:
     Writes of one column are ordered by ``(ts, seq)``. The latest change is
     where the final run of equal stored values begins: the first write after
     the last write whose stored value differs from the final one (NULL if
-    none differs). Both steps are aggregates that combine map-side, joined
-    once on (key, column), so a key with a very large share of all patches
-    is never sorted or buffered in one task. The exploded writes feed three
+    none differs). Both steps are aggregates that combine map-side; the
+    first joins per-value maxima, the second the writes themselves, to the
+    per-column stats on (key, column). A key with a very large share of all
+    patches is never sorted or buffered in one task, and adaptive execution
+    can split its partition of the one raw join. The exploded writes feed three
     steps, so with ``stage`` they are written once to the checkpoint folder
     rather than derived from the posts three times (patches that are
     already a stored table need no stage).
@@ -75,11 +77,18 @@ def _per_column(patches: DataFrame, stage: bool = True) -> DataFrame:
         F.min(F.struct("ts", "seq", "typed")).alias("first"),
     )
     final_typed = typed_text_by_name(F.col("column"), F.col("last.value"))
-    differs = long.join(
-        ends.select("submission_id", "column", final_typed.alias("_final")), ["submission_id", "column"]
-    ).where(~F.col("typed").eqNullSafe(F.col("_final")))
-    last_other = differs.groupBy("submission_id", "column").agg(
-        F.max(F.struct("ts", "seq")).alias("_other")
+    # Latest write per distinct stored value first: repeated values of a hot
+    # key collapse map-side before they meet the per-column stats.
+    per_value = long.groupBy("submission_id", "column", "typed").agg(
+        F.max(F.struct("ts", "seq")).alias("_latest")
+    )
+    last_other = (
+        per_value.join(
+            ends.select("submission_id", "column", final_typed.alias("_final")), ["submission_id", "column"]
+        )
+        .where(~F.col("typed").eqNullSafe(F.col("_final")))
+        .groupBy("submission_id", "column")
+        .agg(F.max("_latest").alias("_other"))
     )
     after = (
         long.join(last_other, ["submission_id", "column"])
