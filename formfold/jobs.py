@@ -5,7 +5,7 @@ Parquet tables (``form_posts``, ``accept_bodies``, ``temp_files``,
 ``applications``, ``place_lookups``, ``page_views``, ``industry_codes``,
 ``form_fields``) and returns a DataFrame. Jobs that produce files (snapshots,
 blob tables, quarantine, exports) write them to a fresh folder under the
-session's work folder (``formfold.work.dir``, else beside
+session's work folder (``spark.formfold.work.dir``, else beside
 ``spark.checkpoint.dir``) and return what they wrote, read back.
 """
 

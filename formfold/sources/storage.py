@@ -15,7 +15,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "formfold.work.dir"
+WORK_DIR_CONF = "spark.formfold.work.dir"
 
 
 def _local(path: str) -> str | None:
@@ -45,7 +45,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``formfold.work.dir`` or a folder beside the checkpoints."""
+    """Root folder for job outputs: ``spark.formfold.work.dir`` or a folder beside the checkpoints."""
     configured = spark.conf.get(WORK_DIR_CONF, None)
     return configured or os.path.join(checkpoint_dir(spark), "formfold-work")
 
@@ -116,9 +116,12 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
     Unlike ``Dataset.checkpoint``, which computes its input a second time to
     save it, this computes the input once. Tasks lost later re-read the
-    written files instead of recomputing the stages before them.
+    written files instead of recomputing the stages before them. The table
+    is deleted when the application ends.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "formfold-stages", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+    return spark.read.schema(df.schema).parquet(path)

@@ -25,7 +25,7 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "formfold.work.dir": os.path.join(work, "out"),
+            "spark.formfold.work.dir": os.path.join(work, "out"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
