@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,11 +22,12 @@ def buckets(text: str) -> np.ndarray:
     return ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435769)) >> 16
 
 
-def count_grams(texts: DataFrame, keys: int) -> np.ndarray:
+def count_grams(texts: DataFrame, keys: int, prepare: Callable[[str], str] = str) -> np.ndarray:
     """How often each bucket occurs in ``texts`` (key from 0 to ``keys`` - 1, text), one row per key.
 
     Every partition sends one sum per key and bucket it has met, so the
-    result is bounded by ``keys`` times the buckets. Null texts count as empty.
+    result is bounded by ``keys`` times the buckets. ``prepare`` is applied to
+    every text first. Null texts count as empty.
     """
 
     def partial(batches):
@@ -38,7 +41,7 @@ def count_grams(texts: DataFrame, keys: int) -> np.ndarray:
 
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"], strict=True):
-                waiting.append(buckets(text or "") + np.uint32(key * BUCKETS))
+                waiting.append(buckets(prepare(text or "")) + np.uint32(key * BUCKETS))
                 size += len(waiting[-1])
                 if size >= COUNTED_AT_ONCE:
                     add()

@@ -9,6 +9,7 @@ hosts with the same address suffix, and these on all hosts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -23,9 +24,15 @@ TRUE_DECLARATIONS = 0.9  # share of declarations that are taken to be right
 TEXT_WEIGHT = 50.0  # a text counts for at most so many independent n-grams
 SMOOTHING = 20.0  # a prior counts as so many pages of the level below it
 UNKNOWN_PRIOR = 1e-3
+IMPOSSIBLE = -1e3
 MAX_TRAINING_ROWS = 2_000  # texts per language
 
 
+def prose(text: str) -> str:
+    """The words of a text that are all letters, in lower case: numbers, addresses and codes have no language."""
+    return " ".join(w for w in text.lower().split() if w.strip(punctuation).isalpha())
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log probabilities of n-grams by language; the last row is text in no known language."""
@@ -34,10 +41,10 @@ class LanguageModel:
     weights: np.ndarray
 
     def evidence(self, text: str) -> np.ndarray:
-        """Log likelihood of ``text`` in each language and in none; all 0 without n-grams."""
-        grams = buckets(text.lower())
+        """Log likelihood of ``text`` in each language and in none; without words, only none is likely."""
+        grams = buckets(prose(text))
         if not len(grams):
-            return np.zeros(len(self.weights))
+            return np.array([IMPOSSIBLE] * len(self.languages) + [0.0])
         return self.weights[:, grams].mean(1) * min(len(grams), TEXT_WEIGHT)
 
 
@@ -54,9 +61,9 @@ def fit(texts: DataFrame, languages: tuple[str, ...], max_rows: int = MAX_TRAINI
         ids = ids.withColumn("key", F.lit(i))
         chosen = ids if chosen is None else chosen.unionByName(ids)
     # The chosen ids are bounded by max_rows for each language.
-    sample = known.join(F.broadcast(chosen.distinct()), "row_id").select("key", F.lower("text").alias("text"))
+    sample = known.join(F.broadcast(chosen.distinct()), "row_id").select("key", "text")
     none = np.full((1, BUCKETS), -np.log(BUCKETS))
-    return LanguageModel(languages, np.vstack([log_shares(count_grams(sample, len(languages))), none]))
+    return LanguageModel(languages, np.vstack([log_shares(count_grams(sample, len(languages), prose)), none]))
 
 
 def host_priors(pages: DataFrame, languages: tuple[str, ...]) -> DataFrame:
@@ -92,7 +99,7 @@ def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Colu
     """Adds ``language`` and ``confidence`` to ``rows``; their own columns of these names are replaced.
 
     ``language`` is und where no known language fits and where the text has no
-    n-grams (null, empty or a few bytes). Missing evidence is left out.
+    words (null, empty, numbers only). Other missing evidence is left out.
     """
     languages = model.languages
     pages = rows.select(host.alias("host"), suffix.alias("suffix"), declared.alias("declared"))
@@ -111,7 +118,7 @@ def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Colu
     known = F.array(*(F.log(prior[i] * said[i]) for i in range(len(languages))), F.lit(float(np.log(UNKNOWN_PRIOR))))
     row = row.withColumn("_fit", F.zip_with(likelihoods("_text"), known, lambda a, b: a + b)).withColumn("_best", F.array_max("_fit"))
     names = F.array(*map(F.lit, (*languages, UNKNOWN)))
-    found = F.when(F.octet_length("_text") < 3, UNKNOWN).otherwise(F.element_at(names, F.array_position("_fit", F.col("_best")).cast("int")))
+    found = F.element_at(names, F.array_position("_fit", F.col("_best")).cast("int"))
     sure = 1 / F.aggregate("_fit", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("_best")))
     kept = [F.col("_row")[c].alias(c) for c in rows.columns if c not in ("language", "confidence")]
     return row.select(*kept, found.alias("language"), sure.alias("confidence"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 SIGNS = [ord(c) for c in "!#$%&*+/<=>@\\^_`{|}~"]
 ENDS = [ord(c) for c in ".,;:?"]
+N_STATISTICS = 12
 MAX_TRAINING_ROWS = 20_000
 
 
@@ -26,7 +27,7 @@ def statistics(text: str) -> tuple[float, ...]:
     raw = text.encode()
     words = raw.split()
     if not words:
-        return (0.0,) * 12
+        return (0.0,) * N_STATISTICS
     bytes_ = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     letters = bytes_[97:123].sum() + bytes_[195:].sum()
     capitals, digits, n = bytes_[65:91].sum(), bytes_[48:58].sum(), len(words)
@@ -90,7 +91,7 @@ def train(
     base = float(np.log(share / (1 - share)))
     features, thresholds, values = [], [], []
     cuts = [np.unique(np.quantile(c, np.linspace(0, 1, bins)[1:-1])) for c in x.T] if len(x) else []
-    binned = [np.searchsorted(c, v, side="left") for c, v in zip(cuts, x.T, strict=True)]
+    binned = [np.searchsorted(c, v, side="left") for c, v in zip(cuts, x.T, strict=False)]
     total = np.full(len(y), base)
     for _ in range(trees if len(x) else 0):
         p = 1 / (1 + np.exp(-total))
@@ -138,7 +139,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_RO
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by max_rows
     sample = rows.select("doc_id", "quality", statistics_column(F.col("text")).alias("x")).toPandas()
     sample = sample.sort_values(["doc_id", "quality"])
-    x = np.array(sample["x"].tolist(), float).reshape(len(sample), -1)
+    x = np.array(sample["x"].tolist(), float).reshape(-1, N_STATISTICS)
     return train(x, sample["quality"].to_numpy(float))
 
 
@@ -147,6 +148,6 @@ def score(text: Column, model: BoostedTrees) -> Column:
 
     @F.pandas_udf("double")
     def predict(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.predict(np.array([statistics(t) for t in texts], float).reshape(len(texts), -1)))
+        return pd.Series(model.predict(np.array([statistics(t) for t in texts], float).reshape(-1, N_STATISTICS)))
 
     return predict(F.coalesce(text, F.lit("")))
