@@ -1,7 +1,6 @@
 """Small dimensions: the form registry and the industry taxonomy.
 
-Dimensions are broadcast only after their size is checked; a dimension over
-the bound is joined with an ordinary shuffle join instead.
+Spark broadcasts them where their size allows, and shuffles them otherwise.
 """
 
 from __future__ import annotations
@@ -9,21 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a dimension may have and still be broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    Counting stops at ``max_rows + 1``, so the check costs little even when
-    the table turns out large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def allowed_fields(registry: DataFrame) -> DataFrame:
     """``(form_name, allowed array<string>)``: each form's allow-list."""
     return registry.groupBy("form_name").agg(F.array_sort(F.collect_set("field")).alias("allowed"))
@@ -46,9 +30,7 @@ def industry_taxonomy(codes: DataFrame) -> DataFrame:
 def match_industries(apps: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``options`` (the subs offered for the chosen parent, exact match)
     and ``industry_ok`` (the chosen sub is one of them)."""
-    taxonomy = broadcast_if_small(
-        industry_taxonomy(codes).select(F.col("parent").alias("_parent"), F.col("subs").alias("_options"))
-    )
+    taxonomy = industry_taxonomy(codes).select(F.col("parent").alias("_parent"), F.col("subs").alias("_options"))
     joined = apps.join(taxonomy, apps["basic_industry_parent"] == taxonomy["_parent"], "left")
     options = F.coalesce(F.col("_options"), F.array().cast("array<string>"))
     return joined.withColumn("options", options).withColumn(

@@ -24,6 +24,7 @@ from formfold.schema import (
     DECIMAL_COLUMNS,
     PAYLOAD_COLUMNS,
     PAYLOAD_TYPES,
+    KEY_LIMIT,
     VARCHAR_LIMITS,
 )
 
@@ -132,7 +133,8 @@ def _sql_typed(column: str, v: str) -> str:
 
 def _sql_violations(patched: dict[str, str], merged_text: dict[str, str]) -> str:
     """SQL text of the ``(column, rule)`` array of a merged row."""
-    checks = []
+    too_long = "named_struct('column', 'submission_id', 'rule', 'too_long')"
+    checks = [f"CASE WHEN length(submission_id) > {KEY_LIMIT} THEN {too_long} END"]
     for c in PAYLOAD_COLUMNS:
         v = f"`_c_{c}`.v"
         if c in DATE_COLUMNS or c in DECIMAL_COLUMNS:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formfold.operators.dimensions import allowed_fields, broadcast_if_small
+from formfold.operators.dimensions import allowed_fields
 from formfold.schema import NEXT_STEPS, SUCCESS_LABELS
 
 
 def with_allow_list(subs: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``allowed``: the fields the post's form may write (empty if none)."""
-    allow = broadcast_if_small(allowed_fields(registry).withColumnRenamed("form_name", "_form"))
+    allow = allowed_fields(registry).withColumnRenamed("form_name", "_form")
     joined = subs.join(allow, subs["form_name"] == allow["_form"], "left").drop("_form")
     return joined.withColumn("allowed", F.coalesce("allowed", F.array().cast("array<string>")))
 

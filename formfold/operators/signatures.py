@@ -15,12 +15,14 @@ NOT_BASE64 = r"[^A-Za-z0-9+/]"
 def signature_parts(value: Column) -> tuple[Column, Column, Column]:
     """``(matched, image_type, bytes)`` of a posted signature.
 
-    Characters outside the base64 alphabet are removed before decoding; a
-    payload that still does not decode gives NULL bytes.
+    Characters outside the base64 alphabet are removed before decoding, and
+    so is a last character that has no partner to make a byte with.
     """
     matched = F.coalesce(value.rlike(DATA_URI), F.lit(False))
     image_type = F.regexp_extract(value, DATA_URI, 1)
     payload = F.regexp_replace(F.regexp_extract(value, DATA_URI, 2), NOT_BASE64, "")
+    whole = F.length(payload) - F.when(F.length(payload) % 4 == 1, 1).otherwise(0)
+    payload = F.substring(payload, F.lit(1), whole)
     content = F.when(matched, F.try_to_binary(payload, F.lit("base64")))
     return matched, image_type, content
 

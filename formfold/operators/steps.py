@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
-from formfold.operators.dimensions import broadcast_if_small
 from formfold.operators.uploads import post_files
 from formfold.schema import FORMS, NEXT_STEPS, PAYLOAD_COLUMNS, STEPS
 
@@ -102,7 +101,7 @@ def application_funnel(apps: DataFrame, registry: DataFrame) -> DataFrame:
     columns set in the current table, hidden values included).
 
     The table is unpivoted to one row per set column, matched to its form
-    through the registry (broadcast after a size check) and reduced to
+    through the registry and reduced to
     distinct (key, form) pairs, at most one per form for any key. Weeks
     start on Monday of the UTC wall date. Each week lists all six steps,
     expanded from that week's own row, so a step nobody reached shows 0.
@@ -115,7 +114,7 @@ def application_funnel(apps: DataFrame, registry: DataFrame) -> DataFrame:
     written = base.unpivot(["submission_id", "week_start"], value_cols, "column", "value").where(
         F.col("value").isNotNull()
     )
-    forms = broadcast_if_small(registry.select(F.col("field").alias("column"), "form_name"))
+    forms = registry.select(F.col("field").alias("column"), "form_name")
     reached = (
         written.join(forms, "column")
         .select("submission_id", "week_start", "form_name")

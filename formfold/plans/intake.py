@@ -52,7 +52,7 @@ def prepare_intake(posts: DataFrame, temp_files: DataFrame, registry: DataFrame,
     shared checkpoint folder instead of being recomputed per action.
     """
     keep = materialize if stage else (lambda df, _label: df)
-    subs = keep(resolve_submission_ids(submissions(posts)), "submissions")
+    subs = keep(resolve_submission_ids(submissions(posts, shared=True)), "submissions")
     files = flatten_uploads(subs)
     checked = admit_uploads(files, temp_files)
     stored = keep(name_uploads(checked.where(F.col("admitted")), base_url), "stored-files")

@@ -113,6 +113,7 @@ PAYLOAD = (
 PAYLOAD_COLUMNS = tuple(name for name, _, _ in PAYLOAD)
 PAYLOAD_TYPES = {name: typ for name, typ, _ in PAYLOAD}
 VARCHAR_LIMITS = {name: limit for name, _, limit in PAYLOAD if limit is not None}
+KEY_LIMIT = 64  # characters of submission_id
 DATE_COLUMNS = tuple(n for n, t, _ in PAYLOAD if t == "date")
 DECIMAL_COLUMNS = tuple(n for n, t, _ in PAYLOAD if t.startswith("decimal"))
 

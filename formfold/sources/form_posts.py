@@ -47,26 +47,31 @@ def bag_source() -> Column:
     )
 
 
-def read_form_posts(posts: DataFrame, keep_files: bool = True) -> DataFrame:
+def read_form_posts(posts: DataFrame, keep_files: bool = True, shared: bool = False) -> DataFrame:
     """One submission per distinct ``seq`` with its field bag.
 
     A redelivered request repeats the whole row, so any copy stands for all;
     the de-duplication aggregates map-side first, so a seq with very many
     copies collapses before the shuffle. No row is dropped by form.
+
+    ``shared``: several branches of one job read these submissions, so keep
+    whole rows together and let the branches share one shuffle. Otherwise
+    Spark reads and moves only the columns that are used, and filters on
+    ``form_name`` reach the scan.
     """
     extra = FILE_COLUMNS if keep_files else ()
     needed = ["ts", "browser_id", "posted_id", "cookie_id", "is_ajax", "action", "form_name",
               "page_path", "post_form_fields", "post_fields", "request_fields", "terms_accepted", "ca_ny",
               *extra]
-    # The row travels as one struct through the de-duplication, so every
-    # branch built on these submissions (files, signatures, patches) plans
-    # the same shuffle and Spark runs it once and reuses it.
+    if shared:
+        # As one struct, every branch plans the same shuffle and Spark runs it once.
+        whole = posts.select("seq", F.struct(*needed).alias("_post"))
+        distinct = whole.groupBy("seq").agg(F.first("_post").alias("_post")).select("seq", "_post.*")
+    else:
+        # Copies agree in form_name; as a grouping column it lets filters pass.
+        distinct = posts.groupBy("seq", "form_name").agg(*(F.first(c).alias(c) for c in needed if c != "form_name"))
     return (
-        posts.select("seq", F.struct(*needed).alias("_post"))
-        .groupBy("seq")
-        .agg(F.first("_post").alias("_post"))
-        .select("seq", "_post.*")
-        .select(
+        distinct.select(
             *[c for c in SUBMISSION_COLUMNS if c not in ("fields", "bag_source")],
             field_bag().alias("fields"),
             bag_source().alias("bag_source"),
@@ -99,6 +104,6 @@ def dropped_forms(posts: DataFrame) -> DataFrame:
     )
 
 
-def submissions(posts: DataFrame, keep_files: bool = True) -> DataFrame:
+def submissions(posts: DataFrame, keep_files: bool = True, shared: bool = False) -> DataFrame:
     """Distinct posts of the six known forms with their field bags."""
-    return read_form_posts(filter_known_forms(posts), keep_files=keep_files)
+    return read_form_posts(filter_known_forms(posts), keep_files=keep_files, shared=shared)

@@ -1,117 +1,92 @@
 """Streaming 24-hour browser sessions over form posts.
 
-Per browser, events are kept in state until the watermark passes them; an
-event behind the watermark can no longer be preceded by a late one, so its
-session is final. Events still ahead of the watermark get a provisional
-session each micro-batch, which a later batch may revise when a late event
-moves a boundary. The sink keeps, per ``seq``, the assignment of the latest
-batch, so once the input is complete it equals the batch rule.
-
-State per browser is the last final session (start, number, start seq) and
-the events not yet final, which the watermark delay bounds.
+A post may arrive any time after it was sent, and can move every later
+session of its browser. So each micro-batch takes the browsers it has posts
+of and works out anew, by the batch rule, their sessions from the last one
+that began before the earliest new post. Sessions before it stay as they are.
+Every batch writes the posts it (re)assigned; the latest assignment of a post
+stands, and equals the batch rule at any time. No post is too late.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from formfold.operators.sessions import sessionize
 from formfold.schema import FORM_POSTS_DDL, FORMS, SESSION_HOURS
-from formfold.sources.storage import list_dir
-
-OUTPUT_DDL = "seq long, browser_id string, session_no int, session_start_us long, session_start_seq long, final boolean"
-STATE_DDL = "start_us long, session_no int, start_seq long, pending_ts array<long>, pending_seq array<long>"
-
-
-def _assign(hours: int):
-    ttl = hours * 3600 * 1_000_000
-
-    def assign(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        browser = key[0]
-        if state.exists:
-            start_us, session_no, start_seq, pend_ts, pend_seq = state.get
-            pend_ts, pend_seq = list(pend_ts or []), list(pend_seq or [])
-        else:
-            start_us, session_no, start_seq, pend_ts, pend_seq = None, 0, None, [], []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                pend_ts.extend(pdf["ts_us"].tolist())
-                pend_seq.extend(pdf["seq"].tolist())
-        events = sorted(set(zip(pend_ts, pend_seq)))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        rows, keep_ts, keep_seq = [], [], []
-        cur = (start_us, session_no, start_seq)
-        committed = cur
-        for t, s in events:
-            if cur[0] is None or t >= cur[0] + ttl:
-                cur = (t, cur[1] + 1, s)
-            final = t <= watermark_us
-            rows.append((s, browser, cur[1], cur[0], cur[2], final))
-            if final:
-                committed = cur
-            else:
-                keep_ts.append(t)
-                keep_seq.append(s)
-        state.update((committed[0], committed[1], committed[2], keep_ts, keep_seq))
-        if keep_ts:
-            state.setTimeoutTimestamp(max(min(keep_ts) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(rows, columns=["seq", "browser_id", "session_no", "session_start_us",
-                                          "session_start_seq", "final"])
-
-    return assign
-
-
-def session_updates(posts: DataFrame, delay: str = "2 days", hours: int = SESSION_HOURS) -> DataFrame:
-    """Streaming session assignments of known-form posts without a posted key.
-
-    Redelivered copies are dropped within the watermark; posts with no
-    browser are sessions of their own.
-    """
+from formfold.sources.storage import complete_snapshots, materialize
+
+ASSIGNED_DDL = (
+    "seq bigint, ts timestamp, browser_id string, session_no int, session_start timestamp, session_start_seq bigint"
+)
+
+
+def session_events(posts: DataFrame) -> DataFrame:
+    """Known-form posts without a posted key: ``(seq, ts, browser_id)``."""
     posted = F.col("posted_id")
-    events = (
-        posts.where(F.col("form_name").isin(*FORMS) & (posted.isNull() | (posted == "") | (posted == "0")))
-        .select("seq", "ts", "browser_id")
-        .withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
+    return posts.where(
+        F.col("form_name").isin(*FORMS) & (posted.isNull() | (posted == "") | (posted == "0"))
+    ).select("seq", "ts", "browser_id")
+
+
+def latest_assignments(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The latest assignment per ``seq`` of the batches written so far (those below ``before``)."""
+    if not complete_snapshots(spark, out_dir):
+        return spark.createDataFrame([], ASSIGNED_DDL)
+    written = spark.read.schema(f"{ASSIGNED_DDL}, batch bigint").parquet(out_dir)
+    if before is not None:
+        written = written.where(F.col("batch") < before)
+    return written.groupBy("seq").agg(F.max_by(F.struct("*"), "batch").alias("r")).select("r.*").drop("batch")
+
+
+def reassign(events: DataFrame, assigned: DataFrame, hours: int = SESSION_HOURS) -> DataFrame:
+    """Assignments that change with new ``events``, given those made so far.
+
+    Redelivered posts are left out. Rows of ``assigned`` that keep their
+    session are not returned.
+    """
+    new = materialize(
+        events.dropDuplicates(["seq"]).join(assigned.select("seq"), "seq", "left_anti"), "new-session-events"
     )
-    keyed = events.where(F.col("browser_id").isNotNull()).select(
-        "seq", "ts", "browser_id", F.unix_micros("ts").alias("ts_us")
+    earliest = new.where(F.col("browser_id").isNotNull()).groupBy("browser_id").agg(F.min("ts").alias("_earliest"))
+    touched = assigned.join(earliest, "browser_id")
+    anchors = (
+        touched.where(F.col("session_start") < F.col("_earliest"))
+        .groupBy("browser_id")
+        .agg(F.max(F.struct("session_start", "session_no")).alias("_anchor"))
     )
-    assigned = keyed.groupBy("browser_id").applyInPandasWithState(
-        _assign(hours), OUTPUT_DDL, STATE_DDL, "update", GroupStateTimeout.EventTimeTimeout
+    again = (
+        touched.join(anchors, "browser_id", "left")
+        .where(F.col("_anchor").isNull() | (F.col("session_start") >= F.col("_anchor.session_start")))
+        .select("seq", "ts", "browser_id")
     )
-    single = events.where(F.col("browser_id").isNull()).select(
-        "seq", "browser_id", F.lit(1).alias("session_no"), F.unix_micros("ts").alias("session_start_us"),
-        F.col("seq").alias("session_start_seq"), F.lit(True).alias("final"),
+    numbers = anchors.select("browser_id", (F.col("_anchor.session_no") - 1).alias("_before"))
+    return (
+        sessionize(materialize(new.unionByName(again), "session-events"), "browser_id", "ts", "seq", hours)
+        .join(numbers, "browser_id", "left")
+        .select(
+            "seq", "ts", "browser_id",
+            (F.col("session_no") + F.coalesce("_before", F.lit(0))).cast("int").alias("session_no"),
+            "session_start", F.col("session_start_id").alias("session_start_seq"),
+        )
     )
-    return assigned.unionByName(single)
 
 
 def resolved_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest assignment per ``seq`` across all written batches."""
-    batches = [n for n in list_dir(spark, out_dir) if n.startswith("batch=")]
-    if not batches:
-        return spark.createDataFrame([], "seq bigint, browser_id string, session_no int, "
-                                         "session_start timestamp, session_key string")
-    df = spark.read.parquet(*[os.path.join(out_dir, n) for n in batches])
-    latest = df.groupBy("seq").agg(F.max_by(F.struct("*"), "batch_id").alias("r")).select("r.*")
+    """Every post's session and its key, by the latest assignments."""
     key = F.sha2(F.concat_ws("/", F.lit("formfold/session"), F.coalesce("browser_id", F.lit("")),
                              F.col("session_start_seq").cast("string")), 256)
-    return latest.select(
-        "seq", "browser_id", F.col("session_no").cast("int"),
-        F.timestamp_micros("session_start_us").alias("session_start"), key.alias("session_key"),
+    return latest_assignments(spark, out_dir).select(
+        "seq", "browser_id", "session_no", "session_start", key.alias("session_key")
     )
 
 
 def sessionize_stream(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
-                      delay: str = "2 days", max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the session stream over form-post files, writing each batch's
     assignments under ``out_dir/batch=...`` (replaced if the batch is retried)."""
     from formfold.streaming.applications import stream_source_path
@@ -119,13 +94,12 @@ def sessionize_stream(spark: SparkSession, posts_path: str, out_dir: str, checkp
     reader = spark.readStream.schema(FORM_POSTS_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = session_updates(reader.parquet(stream_source_path(posts_path)), delay)
+    events = session_events(reader.parquet(stream_source_path(posts_path)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch={batch_id:012d}")
-        )
+        assigned = latest_assignments(batch.sparkSession, out_dir, before=batch_id)
+        reassign(batch, assigned).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id:012d}"))
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -151,7 +151,7 @@ def signature(value, key, ts):
         return None, value
     payload = re.sub(r"[^A-Za-z0-9+/]", "", m.group(2))
     if len(payload) % 4 == 1:
-        return None, value
+        payload = payload[:-1]
     try:
         content = base64.b64decode(payload + "=" * (-len(payload) % 4))
     except binascii.Error:

@@ -103,9 +103,22 @@ def test_stream_sessions_in_micro_batches_with_late_rows(spark, data_root):
         pq.write_table(table.slice(i * step, step), os.path.join(src, f"part-{i}.parquet"))
         os.utime(os.path.join(src, f"part-{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    # A delay longer than the span keeps every post re-assignable, so late
-    # posts are never dropped and the result must equal the batch rule.
-    sessionize_stream(spark, src, out, ckpt, delay="3650 days", max_files_per_trigger=1).awaitTermination()
+    sessionize_stream(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     got = resolved_sessions(spark, out).collect()
     batch = jobs.sessionize_submissions(spark, folder).collect()
     assert rows_of(got) == rows_of(batch)
+
+
+def test_stream_assigns_posts_that_arrive_a_week_late(spark):
+    from formfold.streaming.sessions import ASSIGNED_DDL, reassign
+
+    events = [("b1", T0 + dt.timedelta(hours=h), i) for i, h in enumerate([0, 30, 200, 210, 230, 20, 190, 0])]
+    events += [("b2", T0, 50), (None, T0, 60)]
+    arrival = [[0, 1, 8], [2, 3, 9], [4, 0], [5], [6, 7]]
+    assigned = {}
+    for batch in arrival:
+        new = spark.createDataFrame([events[i] for i in batch], "browser_id string, ts timestamp, seq bigint")
+        before = spark.createDataFrame([tuple(r) for r in assigned.values()], ASSIGNED_DDL)
+        assigned |= {r.seq: r for r in reassign(new, before).collect()}
+    want = replay(events)
+    assert {s: r.session_no for s, r in assigned.items()} == {s: n for s, (n, _) in want.items()}
