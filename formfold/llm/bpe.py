@@ -27,7 +27,7 @@ from formfold.llm.encoding import SpecialTokens, byte_alphabet, pack_ids
 # The pre-tokenizer's words: contractions, letters, single numbers, other signs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 END = " "  # stands for the end-of-word mark; the byte alphabet has no space
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 UNMERGED = -1
 NEVER = 1 << 60
 ALL_CHARACTERS = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
@@ -71,7 +71,8 @@ class WordBpe:
         self._strict_words = regex.compile(strict.replace(r"[^\s\p{L}\p{N}]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{later}])"))
         self._alphabet = byte_alphabet()
 
-        size = max([*names.values(), *self._special.ids.values()]) + 1
+        names |= {t["content"]: t["id"] for t in spec["added_tokens"]}
+        size = max(names.values()) + 1
         self._rank = [UNMERGED] * size
         self._left, self._right = list(range(size)), list(range(size))
         self._merge: dict[tuple[int, int], int] = {}
@@ -92,11 +93,11 @@ class WordBpe:
             self._automaton.add_word(t, (len(t), i))
         self._automaton.make_automaton()
         self._compatible: dict[tuple[int, int], bool] = {}
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
         # Decoding joins token strings by spaces, so each entry ends with one.
         strings = [b""] * size
-        for t, i in [*names.items(), *self._special.ids.items()]:
+        for t, i in names.items():
             strings[i] = t.encode() + b" "
         self._bytes = np.frombuffer(b"".join(strings), np.uint8)
         self._offsets = np.concatenate([[0], np.cumsum([len(s) for s in strings])])
@@ -135,13 +136,17 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, written in the byte alphabet with the end mark."""
-        longest = [None] * (len(word) + 1)
-        reach = [0] * (len(word) + 1)
+        # Mostly the greedy matches are the answer already.
+        greedy = [match for _, match in self._automaton.iter_long(word)]
+        tokens = [token for _, token in greedy]
+        if sum(n for n, _ in greedy) == len(word) and all(map(self._pair, tokens, tokens[1:])):
+            return tokens
+        longest, reach = [None] * (len(word) + 1), [0] * (len(word) + 1)
         for end, (n, token) in self._automaton.iter(word):
             start = end + 1 - n
             if n > reach[start]:
                 longest[start], reach[start] = token, n
-        tokens: list[int] = []
+        tokens = []
         at, token, dead = 0, longest[0], set()
         while at < len(word):
             while token is not None:
@@ -158,27 +163,25 @@ class WordBpe:
                 at -= self._length[token]
         return tokens
 
-    def _word_ids(self, word: str) -> list[int]:
+    def _word_ids(self, word: str) -> bytes:
         if len(self._known) >= KEPT_WORDS:
             self._known.clear()
         letters = "".join(map(self._alphabet.__getitem__, word.encode())) + END
-        ids = self._known[word] = self.encode_word(letters)
+        ids = self._known[word] = pack_ids(self.encode_word(letters))
         return ids
 
-    def _ordinary(self, text: str) -> list[int]:
+    def _ordinary(self, text: str) -> bytes:
         # Letters are lowered one by one: a final sigma has no form of its own.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if not text.isascii() and self._new_capital.search(text):
             text = text.translate(self._capitals)
         words = self._strict_words if not text.isascii() and self._later.search(text) else self._words
-        known, ids = self._known, []
-        for word in words.findall(text):
-            ids += known.get(word) or self._word_ids(word)
-        return ids
+        known = self._known
+        return b"".join([known.get(word) or self._word_ids(word) for word in words.findall(text)])
 
     def encode(self, text: str) -> bytes:
         """Packed ids of ``text``."""
-        return pack_ids(self._special.encode(text, self._ordinary))
+        return self._special.encode(text, self._ordinary)
 
     def decode(self, packed: bytes) -> str:
         """Text of packed ids: their token strings, special ones included, joined by spaces."""

@@ -36,18 +36,16 @@ class SpecialTokens:
     """Splits a text at the vocabulary's special tokens."""
 
     def __init__(self, added_tokens: list[dict]):
-        self.ids = {t["content"]: t["id"] for t in added_tokens}
+        self.ids = {t["content"]: pack_ids([t["id"]]) for t in added_tokens}
         names = sorted(map(re.escape, self.ids), key=len, reverse=True)
         self._pattern = re.compile(f"({'|'.join(names)})") if names else None
 
-    def encode(self, text: str, ordinary) -> list[int]:
-        """Ids of ``text``; ``ordinary`` encodes what lies between special tokens."""
+    def encode(self, text: str, ordinary) -> bytes:
+        """Packed ids of ``text``; ``ordinary`` encodes what lies between special tokens."""
         if self._pattern is None or not self._pattern.search(text):
             return ordinary(text)
-        ids: list[int] = []
-        for i, part in enumerate(self._pattern.split(text)):
-            ids += [self.ids[part]] if i % 2 else ordinary(part)
-        return ids
+        parts = enumerate(self._pattern.split(text))
+        return b"".join(self.ids[part] if i % 2 else ordinary(part) for i, part in parts)
 
 
 class ByteLevelEncoder:
@@ -70,7 +68,7 @@ class ByteLevelEncoder:
 
     def encode(self, text: str) -> bytes:
         """Packed ids of ``text``."""
-        return pack_ids(self._special.encode(text, self._bpe.encode_ordinary))
+        return self._special.encode(text, lambda part: pack_ids(self._bpe.encode_ordinary(part)))
 
 
 @lru_cache(maxsize=4)
