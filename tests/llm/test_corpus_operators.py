@@ -211,18 +211,20 @@ def test_languages(spark, data_root, odd):
 def test_token_counts_across_blocks(spark, tmp_path):
     rng = random.Random(8)
     texts = [*ODD_TEXTS, *(words(rng, rng.randint(0, 50)) for _ in range(60))]
-    path, end = str(tmp_path / "files"), jobs.END_OF_TEXT
+    end = jobs.END_OF_TEXT
     table = documents(spark, texts)
-    token_counts.write_token_files(table.repartition(3), path, jobs.vocabulary(jobs.BYTE_VOCABULARY), end)
     byte = tokenizer(jobs.BYTE_VOCABULARY)
     byte.encode_special_tokens = True
     expected = sorted(len(byte.encode(t or "", add_special_tokens=False).ids) for t in texts)
-    for block in (7, 1 << 18):
-        rows = token_counts.count_tokens(spark, path, end, block).collect()
-        assert sorted(r.n_tokens for r in rows) == expected and all(r.complete for r in rows)
+    for id_bytes in (2, 4):
+        path = str(tmp_path / f"files-{id_bytes}")
+        token_counts.write_token_files(table.repartition(3), path, jobs.vocabulary(jobs.BYTE_VOCABULARY), end, id_bytes)
+        for block in (7, 1 << 18):
+            rows = token_counts.count_tokens(spark, path, end, block, id_bytes).collect()
+            assert sorted(r.n_tokens for r in rows) == expected and all(r.complete for r in rows)
     (tmp_path / "cut").mkdir()
     (tmp_path / "cut" / "a.bin").write_bytes(encoding.pack_ids([5, 6, end, end, 7, 8, 9]))
-    rows = token_counts.count_tokens(spark, str(tmp_path / "cut"), end, 2).orderBy("position").collect()
+    rows = token_counts.count_tokens(spark, str(tmp_path / "cut"), end, 2, id_bytes=4).orderBy("position").collect()
     assert [(r.position, r.start, r.n_tokens, r.complete) for r in rows] == [(0, 0, 2, True), (1, 3, 0, True), (2, 4, 3, False)]
 
 
