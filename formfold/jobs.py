@@ -31,6 +31,7 @@ from formfold.operators.merge import (
 )
 from formfold.operators.merge import (
     merge_applications,
+    merge_rows,
 )
 from formfold.operators.merge import (
     upsert_applications as _upsert,
@@ -49,6 +50,7 @@ from formfold.operators.uploads import collect_upload_urls as _collect
 from formfold.operators.uploads import storage_report as _storage_report
 from formfold.operators.uploads import store_uploads as _store
 from formfold.plans.accept import run_accept_batch, run_export_pending
+from formfold.plans.daily import run_daily_intake
 from formfold.plans.intake import Intake, prepare_intake, run_intake_batch
 from formfold.plans.intake import quarantine_form_posts as _quarantine
 from formfold.schema import APPLICATION_NAMES, DEFAULT_BASE_URL
@@ -70,6 +72,11 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_applications(t.applications, _intake(spark, tables_dir).patches)
 
 
+def _merged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged table for jobs that need no ids of new applications."""
+    return merge_rows(Tables(spark, tables_dir).applications, _intake(spark, tables_dir).patches)
+
+
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_requests(Tables(spark, tables_dir).accept_bodies)
 
@@ -259,13 +266,13 @@ def assign_application_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values of the merged table that do not fit their type or length, written to their own table."""
-    violations = _conform(_merged(spark, tables_dir))
+    violations = _conform(_merged_rows(spark, tables_dir))
     return _write(violations, os.path.join(new_run_dir(spark, "conform_applications"), "violations"))
 
 
 def violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applications with each kind of type or length violation."""
-    return _violation_summary(_conform(_merged(spark, tables_dir)))
+    return _violation_summary(_conform(_merged_rows(spark, tables_dir)))
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +294,7 @@ def application_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def application_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per creation week, how many applications reached each step, from the
     table as it stands after all posts."""
-    merged = _merged(spark, tables_dir)
+    merged = _merged_rows(spark, tables_dir)
     return steps.application_funnel(_upsert(merged), Tables(spark, tables_dir).form_fields)
 
 
@@ -306,6 +313,14 @@ def intake_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each day's intake run did: posts, applications created and updated, late values left out."""
+    t = Tables(spark, tables_dir)
+    return run_daily_intake(
+        t.applications, t.form_posts, t.temp_files, t.form_fields, new_run_dir(spark, "daily_intake")
+    )
+
+
 # Accepting and exporting --------------------------------------------------------
 
 def read_accept_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ each column, when a write last changed the row (for ``updated_at``), the
 first patch of each key (for ``created_at``, insert order and new ids) and
 the type and length violations. Values are folded as text first and cast
 second, so '' and bad text still overwrite older values before they turn
-NULL. No step sorts or buffers all writes of one key in one task.
+NULL. No step sorts or buffers all writes of one key in one task; those of one
+column and hour are sorted together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
@@ -54,54 +55,50 @@ def typed_text_by_name(column: Column, v: Column) -> Column:
     )
 
 
-def _per_column(patches: DataFrame, stage: bool = True) -> DataFrame:
+def _per_column(writes: DataFrame) -> DataFrame:
     """Per (key, column): last write, first write and ``changed_later``, the
     time of the latest write after the first that changed the stored value.
 
-    Writes of one column are ordered by ``(ts, seq)``. The latest change is
-    where the final run of equal stored values begins: the first write after
-    the last write whose stored value differs from the final one (NULL if
-    none differs). Both steps are aggregates that combine map-side; the
-    first joins per-value maxima, the second the writes themselves, to the
-    per-column stats on (key, column). A key with a very large share of all
-    patches is never sorted or buffered in one task, and adaptive execution
-    can split its partition of the one raw join. The exploded writes feed three
-    steps, so with ``stage`` they are written once to the checkpoint folder
-    rather than derived from the posts three times (patches that are
-    already a stored table need no stage).
+    Writes of one column are ordered by ``(ts, seq)``. They are summed up by
+    hour first: first write, last write and latest change within the hour.
+    The hours of a column then follow one another, and where one starts with
+    another value than the hour before it ended with, that is a change too.
+    So a key with a large share of all writes is spread over tasks by the
+    hour, and the second step sees one row per hour.
     """
-    long = explode_patches(patches).withColumn("typed", typed_text_by_name(F.col("column"), F.col("value")))
-    if stage:
-        long = materialize(long, "patch-writes")
-    ends = long.groupBy("submission_id", "column").agg(
-        F.max(F.struct("ts", "seq", "value")).alias("last"),
-        F.min(F.struct("ts", "seq", "typed")).alias("first"),
-    )
-    final_typed = typed_text_by_name(F.col("column"), F.col("last.value"))
-    # Latest write per distinct stored value first: repeated values of a hot
-    # key collapse map-side before they meet the per-column stats.
-    per_value = long.groupBy("submission_id", "column", "typed").agg(
-        F.max(F.struct("ts", "seq")).alias("_latest")
-    )
-    last_other = (
-        per_value.join(
-            ends.select("submission_id", "column", final_typed.alias("_final")), ["submission_id", "column"]
+    column = ["submission_id", "column"]
+    hour = F.date_trunc("hour", "ts")
+    long = writes.withColumn("typed", typed_text_by_name(F.col("column"), F.col("value"))).withColumn("_hour", hour)
+    in_hour = Window.partitionBy(*column, "_hour").orderBy("ts", "seq")
+    before = F.lag(F.struct("typed")).over(in_hour)
+    hours = (
+        long.withColumn("_before", before)
+        .groupBy(*column, "_hour")
+        .agg(
+            F.max(F.struct("ts", "seq", "value")).alias("last"),
+            F.min(F.struct("ts", "seq", "typed")).alias("first"),
+            F.max(F.when(_differs("_before", F.col("typed")), F.col("ts"))).alias("_change"),
         )
-        .where(~F.col("typed").eqNullSafe(F.col("_final")))
-        .groupBy("submission_id", "column")
-        .agg(F.max("_latest").alias("_other"))
-    )
-    after = (
-        long.join(last_other, ["submission_id", "column"])
-        .where(F.struct("ts", "seq") > F.col("_other"))
-        .groupBy("submission_id", "column")
-        .agg(F.min(F.struct("ts", "seq")).alias("_change"))
     )
-    return ends.join(after, ["submission_id", "column"], "left").select(
-        "submission_id", "column", "last", "first", F.col("_change.ts").alias("changed_later")
+    final = typed_text_by_name(F.col("column"), F.col("last.value"))
+    ended = F.lag(F.struct(final.alias("typed"))).over(Window.partitionBy(*column).orderBy("_hour"))
+    at_start = F.when(_differs("_ended", F.col("first.typed")), F.col("first.ts"))
+    return (
+        hours.withColumn("_ended", ended)
+        .groupBy(*column)
+        .agg(
+            F.max("last").alias("last"),
+            F.min("first").alias("first"),
+            F.max(F.greatest("_change", at_start)).alias("changed_later"),
+        )
     )
 
 
+def _differs(before: str, typed: Column) -> Column:
+    """Whether there is a write before this one, with another stored value."""
+    return F.col(before).isNotNull() & ~F.col(f"{before}.typed").eqNullSafe(typed)
+
+
 def _per_key(per_column: DataFrame) -> DataFrame:
     """One row per patched key: a map from column to its last value, first
     stored value and first write time (at most one entry per column, so the
@@ -149,20 +146,23 @@ def _sql_violations(patched: dict[str, str], merged_text: dict[str, str]) -> str
     return f"array_compact(array({', '.join(checks)}))"
 
 
-def merge_rows(apps: DataFrame, patches: DataFrame, stage: bool = True) -> DataFrame:
+def merge_rows(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Upserted rows without new ids, written once to the checkpoint folder.
 
     Columns: the 56 application columns (``id`` NULL for new keys), then
     ``_existed`` (the key was in ``apps``), ``_first_ts``/``_first_seq``
     (its first patch) and ``_violations``. ``status`` is never changed.
-    ``stage=False`` skips the stage table of exploded writes, for patches
-    read from stored tables.
+    ``earlier`` holds the last writes of earlier runs (see ``last_writes``):
+    a patch that arrives late then leaves newer values alone.
 
     The per-column expressions are written as SQL text and parsed by Spark
     in one call each; built from Python column objects, the 51 columns take
     thousands of calls into the JVM and seconds of driver time per job.
     """
-    per_key = _per_key(_per_column(patches, stage))
+    writes = explode_patches(patches)
+    if earlier is not None:
+        writes = writes.unionByName(earlier.join(patches.select("submission_id").distinct(), "submission_id", "left_semi"))
+    per_key = _per_key(_per_column(writes))
     existing = apps.withColumn("_existed", F.lit(True))
     joined = existing.join(per_key, "submission_id", "full_outer").select(
         "*", *[F.expr(f"try_element_at(_cols, '{c}')").alias(f"_c_{c}") for c in PAYLOAD_COLUMNS]
@@ -204,13 +204,14 @@ def insert_ranks(new_keys: DataFrame) -> DataFrame:
     )
 
 
-def with_new_ids(rows: DataFrame, ranks: DataFrame, max_id: int) -> DataFrame:
-    """Give new keys the id ``max_id + insert_rank``; existing ids stay."""
-    return (
-        rows.drop("insert_rank")
-        .join(ranks, "submission_id", "left")
-        .withColumn("id", F.coalesce(F.col("id"), F.lit(max_id) + F.col("insert_rank")))
-        .select(*APPLICATION_NAMES, "_existed", "_first_ts", "_first_seq", "insert_rank", "_violations")
+def with_new_ids(rows: DataFrame, max_id: int) -> DataFrame:
+    """Give new keys the id ``max_id + insert_rank``, ranked by first patch;
+    existing rows pass by untouched."""
+    existing = rows.where("_existed").withColumn("insert_rank", F.lit(None).cast("bigint"))
+    new = dense_positions(rows.where("NOT _existed"), ["_first_ts", "_first_seq"], "insert_rank")
+    new = new.withColumn("id", F.lit(max_id) + F.col("insert_rank"))
+    return existing.unionByName(new).select(
+        *APPLICATION_NAMES, "_existed", "_first_ts", "_first_seq", "insert_rank", "_violations"
     )
 
 
@@ -219,16 +220,25 @@ def max_application_id(apps: DataFrame) -> int:
     return apps.agg(F.max("id")).first()[0] or 0
 
 
-def merge_applications(apps: DataFrame, patches: DataFrame, stage: bool = True) -> DataFrame:
+def last_writes(patches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The last write ``(submission_id, seq, ts, column, value)`` of each column of
+    each key, to be kept beside the table for the next run."""
+    writes = explode_patches(patches)
+    if earlier is not None:
+        writes = writes.unionByName(earlier)
+    last = writes.groupBy("submission_id", "column").agg(F.max(F.struct("ts", "seq", "value")).alias("w"))
+    return last.select("submission_id", "w.seq", "w.ts", "column", "w.value")
+
+
+def merge_applications(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The upserted table with bookkeeping columns.
 
     New keys get ids above every existing id, growing with their first patch
-    in ``(ts, seq)`` order; existing rows are never renumbered. ``stage``
-    is passed to ``merge_rows`` (False when the patches are a stored table).
+    in ``(ts, seq)`` order; existing rows are never renumbered. ``earlier``
+    holds the last writes of earlier runs over ``apps``, if there were any.
     """
-    rows = merge_rows(apps, patches, stage)
-    new_keys = rows.where(~F.col("_existed")).select("submission_id", "_first_ts", "_first_seq")
-    return with_new_ids(rows, insert_ranks(new_keys), max_application_id(apps))
+    rows = merge_rows(apps, patches, earlier)
+    return with_new_ids(rows, max_application_id(apps))
 
 
 def upsert_applications(merged: DataFrame) -> DataFrame:

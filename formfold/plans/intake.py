@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formfold.operators.identity import resolve_submission_ids
-from formfold.operators.merge import conform_applications, merge_applications, upsert_applications
+from formfold.operators.merge import conform_applications, last_writes, merge_applications, upsert_applications
 from formfold.operators.patches import build_patches
 from formfold.operators.signatures import extract_signatures
 from formfold.operators.uploads import (
@@ -22,7 +22,7 @@ from formfold.operators.uploads import (
 )
 from formfold.schema import DEFAULT_BASE_URL
 from formfold.sources.form_posts import known_form, submissions
-from formfold.sources.storage import materialize, write_snapshot
+from formfold.sources.storage import materialize, read_snapshot_before, write_snapshot
 
 # Copies of one redelivered post are numbered in chunks of this many rows, so
 # a post delivered very many times is expanded by many tasks, not one.
@@ -119,8 +119,13 @@ def run_intake_batch(apps: DataFrame, posts: DataFrame, temp_files: DataFrame, r
 
     ``quarantine/`` posts that write nothing, ``blobs/`` stored files and
     signatures with bytes, ``manifest/`` the same without bytes,
-    ``violations/`` type and length problems, and ``applications/batch=...``
-    the new complete snapshot. Returns the snapshot as read back.
+    ``violations/`` type and length problems, ``last_writes/batch=...`` when
+    each column was last written, and ``applications/batch=...`` the new
+    complete snapshot. Returns the snapshot as read back.
+
+    Posts may be taken in by several runs with growing ``batch_id`` over one
+    ``out_dir``, each on the snapshot of the run before it: posts that arrive
+    late then leave newer values alone.
     """
     spark = apps.sparkSession
     intake = prepare_intake(posts, temp_files, registry, base_url, stage=True)
@@ -130,8 +135,10 @@ def run_intake_batch(apps: DataFrame, posts: DataFrame, temp_files: DataFrame, r
     spark.read.parquet(os.path.join(out_dir, "blobs")).drop("content").write.mode("overwrite").parquet(
         os.path.join(out_dir, "manifest")
     )
-    merged = merge_applications(apps, intake.patches, stage=False)
+    earlier = read_snapshot_before(spark, os.path.join(out_dir, "last_writes"), batch_id)
+    merged = merge_applications(apps, intake.patches, earlier)
     conform_applications(merged).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
+    write_snapshot(last_writes(intake.patches, earlier), os.path.join(out_dir, "last_writes"), batch_id)
     path = write_snapshot(upsert_applications(merged), os.path.join(out_dir, "applications"), batch_id)
     return spark.read.parquet(path)
 

@@ -110,6 +110,15 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     return os.path.join(table_dir, names[-1]) if names else None
 
 
+def read_snapshot_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """The newest complete snapshot of a batch before ``batch_id``, or None.
+
+    A retried batch so starts from the same state as its first try.
+    """
+    names = [n for n in complete_snapshots(spark, table_dir) if n < snapshot_name(batch_id)]
+    return spark.read.parquet(os.path.join(table_dir, names[-1])) if names else None
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once to a table under the shared checkpoint folder and
     read it back, cutting the lineage.

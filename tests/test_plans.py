@@ -1,12 +1,16 @@
 """Physical plans: pushdown, pruning, broadcast dimensions, no Python in
-batch jobs, and no per-key window in the merge."""
+batch jobs, and no shuffle of single writes by key alone in the merge."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from formfold import jobs
 from formfold.operators.merge import _per_column
+from formfold.operators.patches import explode_patches
+from formfold.sources.storage import materialize
 from tests.conftest import table_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -53,9 +57,12 @@ def test_taxonomy_is_broadcast(spark, folder):
     assert "BroadcastExchange" in plan_of(jobs.match_industries(spark, folder))
 
 
-def test_merge_change_times_use_no_window(spark, folder):
-    patches = jobs.build_patches(spark, folder)
-    assert "Window" not in plan_of(_per_column(patches, stage=False))
+def test_merge_spreads_the_writes_of_a_key_by_hour(spark, folder):
+    writes = explode_patches(materialize(jobs.build_patches(spark, folder)))
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_of(_per_column(writes)))
+    assert len(shuffles) == 2
+    assert "_hour" in shuffles[1]  # the first to run: single writes
+    assert "_hour" not in shuffles[0]  # one row for each hour
 
 
 def test_intake_branches_share_one_posts_shuffle(spark, folder):
