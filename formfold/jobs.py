@@ -21,6 +21,7 @@ from formfold.operators import accept as acc
 from formfold.operators import cleanse, steps
 from formfold.operators.dimensions import industry_taxonomy as _taxonomy
 from formfold.operators.dimensions import match_industries as _match
+from formfold.operators.drop_off import step_drop_off as _step_drop_off
 from formfold.operators.identity import clean_keys as _clean_keys
 from formfold.operators.identity import resolve_submission_ids as _resolve
 from formfold.operators.merge import (
@@ -56,7 +57,7 @@ from formfold.plans.intake import quarantine_form_posts as _quarantine
 from formfold.schema import APPLICATION_NAMES, DEFAULT_BASE_URL
 from formfold.sources.accept_requests import read_accept_requests as _read_requests
 from formfold.sources.applications import ensure_applications_table as _ensure
-from formfold.sources.form_posts import SUBMISSION_COLUMNS, dropped_forms, read_form_posts as _read_posts
+from formfold.sources.form_posts import SUBMISSION_COLUMNS, dropped_forms, posted_values, read_form_posts as _read_posts
 from formfold.sources.form_posts import submissions as _submissions
 from formfold.sources.storage import new_run_dir, write_snapshot
 from formfold.sources.tables import Tables, table_path
@@ -385,6 +386,15 @@ def stale_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.stale_pending(_accepted(spark, tables_dir), as_of, STALE_AFTER_HOURS)
 
 
+def review_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many applications came in, were accepted and were still
+    waiting, to plan the back office's work."""
+    t = Tables(spark, tables_dir)
+    merged = _merged_rows(spark, tables_dir)
+    firsts = acc.first_accepts(merged, _requests(spark, tables_dir))
+    return acc.review_backlog(merged, firsts, t.form_posts.select("ts").unionByName(t.accept_bodies.select("ts")))
+
+
 def ensure_applications_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The application table in its full 56-column form."""
     return _ensure(spark, table_path(tables_dir, "applications"))
@@ -392,43 +402,43 @@ def ensure_applications_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Cleansing and enrichment ---------------------------------------------------------
 
-def _all_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read_posts(Tables(spark, tables_dir).form_posts, keep_files=False)
+def _values(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    return posted_values(Tables(spark, tables_dir).form_posts, *fields)
 
 
 def standardize_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted phone numbers masked, with a ten-digit check."""
-    return cleanse.standardize_phones(_all_posts(spark, tables_dir))
+    return cleanse.standardize_phones(_values(spark, tables_dir, *cleanse.PHONE_FIELDS))
 
 
 def standardize_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted ZIP codes cut to five digits."""
-    return cleanse.standardize_zips(_all_posts(spark, tables_dir))
+    return cleanse.standardize_zips(_values(spark, tables_dir, *cleanse.ZIP_FIELDS))
 
 
 def standardize_eins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted employer ids masked."""
-    return cleanse.standardize_eins(_all_posts(spark, tables_dir))
+    return cleanse.standardize_eins(_values(spark, tables_dir, "business_ein"))
 
 
 def standardize_ssns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted social security numbers masked and checked."""
-    return cleanse.standardize_ssns(_all_posts(spark, tables_dir))
+    return cleanse.standardize_ssns(_values(spark, tables_dir, "owner_ssn"))
 
 
 def standardize_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed birth dates masked, as ISO text, and checked."""
-    return cleanse.standardize_birth_dates(_all_posts(spark, tables_dir))
+    return cleanse.standardize_birth_dates(_values(spark, tables_dir, "owner_birth1"))
 
 
 def standardize_start_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed business start months masked, as first-of-month text, and checked."""
-    return cleanse.standardize_start_dates(_all_posts(spark, tables_dir))
+    return cleanse.standardize_start_dates(_values(spark, tables_dir, "ownership_start_date1"))
 
 
 def validate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Email, phone and terms checks of every basic post."""
-    return cleanse.validate_contacts(_all_posts(spark, tables_dir))
+    return cleanse.validate_contacts(_values(spark, tables_dir, "basic_email", "basic_phone_number"))
 
 
 def extract_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,6 +482,12 @@ def resolve_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.resolve_steps(Tables(spark, tables_dir).page_views).select("view_id", "browser_id", "ts", "step")
 
 
+def step_drop_off(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per step page, how many views led to its form being sent, and how soon."""
+    t = Tables(spark, tables_dir)
+    return _step_drop_off(steps.resolve_steps(t.page_views), t.form_posts)
+
+
 def session_step_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 24-hour browser visit: views and the distinct steps seen, in order."""
     views = steps.resolve_steps(Tables(spark, tables_dir).page_views).select("view_id", "browser_id", "ts", "step")

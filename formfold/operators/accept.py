@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
@@ -22,31 +22,38 @@ def as_merged(apps: DataFrame) -> DataFrame:
 
 
 def first_accepts(merged: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(submission_id, acc struct<ts, seq>, was_accepted)``: the first valid
-    request, in ``(ts, seq)`` order, that lists the key after it exists.
+    """``(submission_id, acc struct<ts, seq>, was_accepted, was_pending)``: the
+    first valid request, in ``(ts, seq)`` order, that lists the key after it exists.
 
     A key exists for a request if it was in the table, or if its first patch
-    comes before the request. Keys are de-duplicated within a request, and
-    the minimum is aggregated map-side, so a key listed by many requests
-    does not pile up in one task.
+    comes before the request. Requests are summed up by key and hour before
+    they meet the table, so a key that very many requests list has one row per
+    hour there. Only for the hour in which a new key began are its requests
+    compared one by one; these are joined on key and hour.
     """
     listed = requests.where(F.col("status_code") == 200).select(
-        F.col("seq").alias("_req_seq"),
-        F.col("ts").alias("_req_ts"),
         F.explode(F.array_distinct("keys")).alias("submission_id"),
+        F.struct("ts", "seq").alias("acc"),
+        F.expr("unix_seconds(ts) div 3600").alias("_hour"),
     )
-    keys = merged.select("submission_id", "_existed", "_first_ts", "_first_seq", "status")
-    exists = F.col("_existed") | (
-        F.struct(F.col("_first_ts"), F.col("_first_seq")) < F.struct(F.col("_req_ts"), F.col("_req_seq"))
+    keys = merged.select(
+        "submission_id",
+        "_existed",
+        F.struct(F.col("_first_ts").alias("ts"), F.col("_first_seq").alias("seq")).alias("_first"),
+        F.expr("unix_seconds(_first_ts) div 3600").alias("_first_hour"),
+        F.coalesce(F.col("status") == ACCEPTED, F.lit(False)).alias("was_accepted"),
+        _pending().alias("was_pending"),
     )
+    columns = ["submission_id", "acc", "was_accepted", "was_pending"]
+    hours = listed.groupBy("submission_id", "_hour").agg(F.min("acc").alias("acc"))
+    later = hours.join(keys, "submission_id").where("_existed OR _hour > _first_hour")
+    began = keys.where("NOT _existed").withColumnRenamed("_first_hour", "_hour")
+    same_hour = listed.join(began, ["submission_id", "_hour"]).where(F.col("acc") > F.col("_first"))
     return (
-        listed.join(keys, "submission_id")
-        .where(exists)
+        later.select(*columns)
+        .unionByName(same_hour.select(*columns))
         .groupBy("submission_id")
-        .agg(
-            F.min(F.struct(F.col("_req_ts").alias("ts"), F.col("_req_seq").alias("seq"))).alias("acc"),
-            F.first(F.coalesce(F.col("status") == ACCEPTED, F.lit(False))).alias("was_accepted"),
-        )
+        .agg(F.min("acc").alias("acc"), *(F.first(c).alias(c) for c in columns[2:]))
     )
 
 
@@ -97,12 +104,48 @@ def batch_receipts(requests: DataFrame, firsts: DataFrame) -> DataFrame:
     )
 
 
+def _pending() -> Column:
+    return F.col("status").isNull() | (F.col("status") == "")
+
+
 def pending_applications(apps: DataFrame) -> DataFrame:
     """Applications not yet accepted: status NULL or exactly ''.
 
     Kept as a plain ``OR`` so the predicate is pushed to the Parquet scan.
     """
-    return apps.where(F.col("status").isNull() | (F.col("status") == ""))
+    return apps.where(_pending())
+
+
+def review_backlog(merged: DataFrame, firsts: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per UTC day: applications opened, accepted and still waiting at its end.
+
+    Days run from the earliest to the latest ``ts`` of ``activity``, quiet ones
+    included. Rows that were in the table before the first patch count as
+    waiting from the start if they are pending. Everything is summed up by day
+    first; only the running total over days is worked out in one task.
+    """
+
+    def changes(rows: DataFrame, day: Column, opened: int, accepted: int, waiting: Column) -> DataFrame:
+        counts = {"opened": F.lit(opened), "accepted": F.lit(accepted), "waiting": waiting}
+        return rows.select(day.alias("day"), *(c.cast("bigint").alias(name) for name, c in counts.items()))
+
+    def utc_day(ts: str) -> Column:
+        return F.to_date(utc_wall(F.col(ts)))
+
+    start = F.lit("0001-01-01").cast("date")
+    span = activity.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    days = span.select(F.explode(F.sequence(utc_day("first"), utc_day("last"))).alias("day"))
+    taken = firsts.where(~F.col("was_accepted"))
+    daily = (
+        changes(days, F.col("day"), 0, 0, F.lit(0))
+        .unionByName(changes(pending_applications(merged.where("_existed")), start, 0, 0, F.lit(1)))
+        .unionByName(changes(merged.where("NOT _existed"), utc_day("_first_ts"), 1, 0, F.lit(1)))
+        .unionByName(changes(taken, utc_day("acc.ts"), 0, 1, -F.col("was_pending").cast("int")))
+        .groupBy("day")
+        .agg(*(F.sum(c).alias(c) for c in ("opened", "accepted", "waiting")))
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("waiting", F.sum("waiting").over(so_far)).where(F.col("day") > start)
 
 
 def export_records(apps: DataFrame) -> DataFrame:

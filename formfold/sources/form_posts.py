@@ -81,6 +81,16 @@ def read_form_posts(posts: DataFrame, keep_files: bool = True, shared: bool = Fa
     )
 
 
+def posted_values(posts: DataFrame, *fields: str) -> DataFrame:
+    """Distinct posts with the listed values of their field bags, as the struct ``fields``.
+
+    The values are taken out before copies are removed, so no field map is shuffled.
+    """
+    values = F.struct(*(F.try_element_at(field_bag(), F.lit(f)).alias(f) for f in fields))
+    kept = ("ts", "terms_accepted", "fields")
+    return posts.withColumn("fields", values).groupBy("seq", "form_name").agg(*(F.first(c).alias(c) for c in kept))
+
+
 def known_form() -> Column:
     """Exact, case-sensitive match on one of the six application forms."""
     return F.col("form_name").isin(*FORMS)

@@ -37,6 +37,7 @@ from formfold.schema import (
     FORM_POSTS_DDL,
 )
 from formfold.sources.accept_requests import read_accept_requests
+from formfold.sources.form_posts import known_form
 from formfold.sources.storage import exists, latest_snapshot, list_dir, snapshot_name, write_snapshot
 
 
@@ -116,24 +117,26 @@ class ApplicationStream:
         requests.write.mode("overwrite").parquet(self._log("requests", batch_id))
         fresh_seqs.write.mode("overwrite").parquet(self._log("seen", batch_id))
 
-        # Quarantine: replays of seen rows, copies inside the batch, and rows
-        # that write nothing.
-        quarantine = (
-            copies.join(fresh_seqs.withColumn("_fresh", F.lit(True)), ["kind", "seq"], "left")
-            .select("kind", "seq", F.when(F.col("_fresh").isNull(), F.col("n")).otherwise(F.col("n") - 1)
-                    .alias("redelivered"))
-            .where(F.col("redelivered") > 0)
-        )
+        # Quarantine, one row per post or request of the batch: those that write
+        # nothing with their reason, then those that only came again.
         new_patches = spark.read.parquet(self._log("patches", batch_id))
-        empty_posts = posts.select("seq").join(new_patches.select("seq"), "seq", "left_anti").select(
-            F.lit("post").alias("kind"), "seq", F.lit("empty_patch").alias("reason")
+        reason = F.when(known_form(), F.lit("empty_patch")).otherwise(F.lit("unknown_form"))
+        empty_posts = (
+            posts.groupBy("seq").agg(F.first("form_name").alias("form_name"))
+            .join(new_patches.select("seq"), "seq", "left_anti")
+            .select(F.lit("post").alias("kind"), "seq", reason.alias("reason"))
         )
         bad_bodies = requests.where(F.col("status_code") != 200).select(
             F.lit("accept").alias("kind"), "seq", F.col("message").alias("reason")
         )
-        quarantine.select("kind", "seq", F.lit("redelivered").alias("reason")).unionByName(
-            empty_posts
-        ).unionByName(bad_bodies).write.mode("overwrite").parquet(self._log("quarantine", batch_id))
+        idle = empty_posts.unionByName(bad_bodies)
+        again = (
+            copies.join(fresh_seqs.withColumn("_fresh", F.lit(True)), ["kind", "seq"], "left")
+            .where(F.col("_fresh").isNull() | (F.col("n") > 1))
+            .join(idle, ["kind", "seq"], "left_anti")
+            .select("kind", "seq", F.lit("redelivered").alias("reason"))
+        )
+        idle.unionByName(again).write.mode("overwrite").parquet(self._log("quarantine", batch_id))
 
         new_requests = spark.read.parquet(self._log("requests", batch_id))
         touched = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import statistics
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,7 +76,54 @@ def test_application_funnel(spark, folder):
     assert rows_of(got) == rows_of(want)
 
 
-@pytest.mark.parametrize("name", ["upload_storage_report", "stale_pending", "application_funnel"])
+def test_review_backlog(spark, folder):
+    before = {a["submission_id"]: a["status"] for a in ref.load(folder, "applications")}
+    apps, existing, first = ref.upsert(folder, ref.intake(folder)[2])
+    requests = ref.requests(folder)
+    _, accepted_by = ref.accept(apps, existing, first, requests)
+    day_of = {r["seq"]: ref.utc_wall(r["ts"]).date() for r in requests}
+    opened = {k: ref.utc_wall(first[k][0]).date() for k in apps if k not in existing}
+    accepted = {k: day_of[s] for k, s in accepted_by.items() if before.get(k) != "accepted"}
+    times = [ref.utc_wall(r["ts"]).date() for t in ("form_posts", "accept_bodies") for r in ref.load(folder, t)]
+    want = []
+    for i in range((max(times) - min(times)).days + 1):
+        day = min(times) + dt.timedelta(days=i)
+        here = [k for k in apps if before.get(k) in (None, "") and opened.get(k, day) <= day]
+        waiting = sum(accepted.get(k, dt.date.max) > day for k in here)
+        want.append((day, list(opened.values()).count(day), list(accepted.values()).count(day), waiting))
+    got = jobs.review_backlog(spark, folder).select("day", "opened", "accepted", "waiting").collect()
+    assert rows_of(got) == rows_of(want)
+
+
+def test_step_drop_off(spark, folder):
+    form_of = {
+        "business-revenue-verification": "bank_statements_doc_form",
+        "business-info": "business_inform",
+        "owner-info": "owner_inform",
+        "identity-verification": "id_verification_form",
+        "voided-check-verification": "voided_check_form",
+    }
+    sent: dict[tuple, list] = {}
+    for p in ref.load(folder, "form_posts"):
+        sent.setdefault((p["browser_id"], p["form_name"]), []).append(p["ts"])
+    views = {step: 0 for step in form_of}
+    waits: dict[str, list[float]] = {step: [] for step in form_of}
+    for v in jobs.resolve_steps(spark, folder).collect():
+        if v["step"] not in form_of:
+            continue
+        views[v["step"]] += 1
+        seen = v["ts"].replace(tzinfo=dt.timezone.utc)
+        times = sent.get((v["browser_id"], form_of[v["step"]]), []) if v["browser_id"] is not None else []
+        after = [(t.replace(tzinfo=dt.timezone.utc) - seen).total_seconds() for t in times]
+        after = [s for s in after if 0 <= s < 24 * 3600]
+        if after:
+            waits[v["step"]].append(min(after))
+    want = [(s, f, views[s], len(waits[s]), statistics.median(waits[s]) if waits[s] else None) for s, f in form_of.items()]
+    got = jobs.step_drop_off(spark, folder).select("step", "form_name", "n_views", "n_answered", "median_seconds").collect()
+    assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("name", ["upload_storage_report", "stale_pending", "application_funnel", "review_backlog"])
 def test_reports_do_not_depend_on_the_session_time_zone(spark, data_root, name):
     folder = table_dir(data_root, "odd")
     zone = spark.conf.get("spark.sql.session.timeZone")

@@ -48,6 +48,16 @@ def test_stream_equals_batch_after_restart(spark, data_root):
     got = run().current()
 
     _, _, patches = ref.intake(folder)
+    quarantine = spark.read.parquet(os.path.join(state, "quarantine")).where("kind = 'post'").collect()
+    forms = {r["field"]: r["form_name"] for r in ref.load(folder, "form_fields")}.values()
+    writing = {p["seq"] for p in patches}
+    idle = {p["seq"]: "empty_patch" if p["form_name"] in forms else "unknown_form"
+            for p in ref.load(folder, "form_posts") if p["seq"] not in writing}
+    assert {"empty_patch", "unknown_form"} == set(idle.values())
+    assert rows_of((r.seq, r.reason) for r in quarantine if r.reason != "redelivered") == rows_of(idle.items())
+    replayed = set(pq.read_table(os.path.join(posts, "part-900.parquet"))["seq"].to_pylist())
+    assert replayed <= {r.seq for r in quarantine if r.reason == "redelivered"}
+
     apps, existing, first = ref.upsert(folder, patches)
     ref.accept(apps, existing, first, ref.requests(folder))
     cols = got.columns
