@@ -51,8 +51,9 @@ from formfold.operators.uploads import collect_upload_urls as _collect
 from formfold.operators.uploads import storage_report as _storage_report
 from formfold.operators.uploads import store_uploads as _store
 from formfold.plans.accept import run_accept_batch, run_export_pending
+from formfold.plans.archive import add_to_archive, archived_files, document_contents
 from formfold.plans.daily import run_daily_intake
-from formfold.plans.intake import Intake, prepare_intake, run_intake_batch
+from formfold.plans.intake import Intake, blob_rows, prepare_intake, run_intake_batch
 from formfold.plans.intake import quarantine_form_posts as _quarantine
 from formfold.schema import APPLICATION_NAMES, DEFAULT_BASE_URL
 from formfold.sources.accept_requests import read_accept_requests as _read_requests
@@ -174,7 +175,8 @@ def store_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of admitted files in a blob table, plus a manifest without bytes."""
     t = Tables(spark, tables_dir)
     out = new_run_dir(spark, "store_uploads")
-    blobs = _write(_store(_intake(spark, tables_dir).stored_files, t.temp_files), os.path.join(out, "blobs"))
+    stored = _store(_intake(spark, tables_dir).stored_files, t.temp_files).drop("submission_id")
+    blobs = _write(stored, os.path.join(out, "blobs"))
     blobs.drop("content").write.mode("overwrite").parquet(os.path.join(out, "manifest"))
     return blobs
 
@@ -200,6 +202,15 @@ def collect_upload_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _collect(_intake(spark, tables_dir).stored_files)
 
 
+def archive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct document and signature once, with the files, applications and URLs that hold it."""
+    t = Tables(spark, tables_dir)
+    out = new_run_dir(spark, "archive_documents")
+    intake = prepare_intake(t.form_posts, t.temp_files, t.form_fields, DEFAULT_BASE_URL)
+    add_to_archive(blob_rows(intake, t.temp_files), out, batch_id=0)
+    return document_contents(archived_files(spark, out))
+
+
 def upload_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files kept and skipped, by form, field and reason, with their bytes."""
     checked = _intake(spark, tables_dir).checked_files

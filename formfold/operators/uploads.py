@@ -158,7 +158,7 @@ def store_uploads(named: DataFrame, temp_files: DataFrame) -> DataFrame:
     """The blob rows of admitted files: bytes copied unchanged from the temp table."""
     blobs = temp_files.select(F.col("tmp_name").alias("_tmp"), "content")
     return named.join(blobs, named["tmp_name"] == blobs["_tmp"], "inner").select(
-        "seq", "field", "idx", "url", "content", F.length("content").cast("bigint").alias("n_bytes")
+        "seq", "field", "idx", "submission_id", "url", "content", F.length("content").cast("bigint").alias("n_bytes")
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from formfold.functions.times import utc_wall
 from formfold.operators.merge import last_writes, merge_applications, upsert_applications
 from formfold.operators.patches import explode_patches
-from formfold.plans.intake import prepare_intake
+from formfold.plans.archive import add_to_archive
+from formfold.plans.intake import blob_rows, prepare_intake
 from formfold.schema import DEFAULT_BASE_URL
 from formfold.sources.storage import complete_snapshots, read_snapshot_before, write_snapshot
 
@@ -82,9 +83,9 @@ def run_daily_intake(apps: DataFrame, posts: DataFrame, temp_files: DataFrame, r
     """Take in all posts that arrived since the last start and return the log of all days.
 
     ``posts`` is the whole table of posts and ``apps`` the table before the
-    first of them. Under ``out_dir`` each start writes ``applications/`` (a
-    complete snapshot), ``last_writes/`` (when each column was last written)
-    and then ``log/``; a start counts once its log is complete, and is done
+    first of them. Under ``out_dir`` each start adds its stored files to
+    ``archive/`` and writes ``applications/`` (a complete snapshot),
+    ``last_writes/`` (when each column was last written) and then ``log/``; a start counts once its log is complete, and is done
     over otherwise. A start without new posts changes nothing. A day that two
     starts took in has a log row for each.
     """
@@ -100,7 +101,9 @@ def run_daily_intake(apps: DataFrame, posts: DataFrame, temp_files: DataFrame, r
     current = read_snapshot_before(spark, table_dir, batch_id)
     current = apps if current is None else current
     earlier = read_snapshot_before(spark, writes_dir, batch_id)
-    patches = prepare_intake(new, temp_files, registry, base_url, stage=True).patches
+    intake = prepare_intake(new, temp_files, registry, base_url, stage=True)
+    add_to_archive(blob_rows(intake, temp_files, base_url), os.path.join(out_dir, "archive"), batch_id)
+    patches = intake.patches
     write_snapshot(upsert_applications(merge_applications(current, patches, earlier)), table_dir, batch_id)
     write_snapshot(last_writes(patches, earlier), writes_dir, batch_id)
     log = run_log(new, patches, current, earlier, arrival_days(posts))

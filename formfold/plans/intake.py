@@ -20,6 +20,7 @@ from formfold.operators.uploads import (
     store_uploads,
     upload_overrides,
 )
+from formfold.plans.archive import add_to_archive
 from formfold.schema import DEFAULT_BASE_URL
 from formfold.sources.form_posts import known_form, submissions
 from formfold.sources.storage import materialize, read_snapshot_before, write_snapshot
@@ -71,6 +72,7 @@ def blob_rows(intake: Intake, temp_files: DataFrame, base_url: str = DEFAULT_BAS
             "seq",
             F.lit("signature").alias("field"),
             F.lit(None).cast("int").alias("idx"),
+            "submission_id",
             F.col("value").alias("url"),
             "content",
             F.length("content").cast("bigint").alias("n_bytes"),
@@ -115,30 +117,29 @@ def quarantine_form_posts(posts: DataFrame, patches: DataFrame) -> DataFrame:
 
 def run_intake_batch(apps: DataFrame, posts: DataFrame, temp_files: DataFrame, registry: DataFrame,
                      out_dir: str, batch_id: int = 0, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Run the submit job and write its outputs under ``out_dir``:
+    """Run the submit job and write its outputs under ``out_dir``.
 
-    ``quarantine/`` posts that write nothing, ``blobs/`` stored files and
-    signatures with bytes, ``manifest/`` the same without bytes,
-    ``violations/`` type and length problems, ``last_writes/batch=...`` when
-    each column was last written, and ``applications/batch=...`` the new
-    complete snapshot. Returns the snapshot as read back.
+    Every run adds a folder ``batch=...`` to each of these tables and leaves
+    those of earlier runs alone: ``quarantine`` (posts that write nothing),
+    ``violations`` (type and length problems), ``last_writes`` (when each
+    column was last written), ``applications`` (the new complete snapshot) and
+    the two tables of ``archive`` (stored files and signatures, see
+    ``formfold.plans.archive``). Returns the snapshot as read back.
 
     Posts may be taken in by several runs with growing ``batch_id`` over one
     ``out_dir``, each on the snapshot of the run before it: posts that arrive
     late then leave newer values alone.
     """
     spark = apps.sparkSession
+
+    def write(df: DataFrame, name: str) -> str:
+        return write_snapshot(df, os.path.join(out_dir, name), batch_id)
+
     intake = prepare_intake(posts, temp_files, registry, base_url, stage=True)
-    quarantine_form_posts(posts, intake.patches).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    blobs = blob_rows(intake, temp_files, base_url)
-    blobs.write.mode("overwrite").parquet(os.path.join(out_dir, "blobs"))
-    spark.read.parquet(os.path.join(out_dir, "blobs")).drop("content").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "manifest")
-    )
+    write(quarantine_form_posts(posts, intake.patches), "quarantine")
+    add_to_archive(blob_rows(intake, temp_files, base_url), os.path.join(out_dir, "archive"), batch_id)
     earlier = read_snapshot_before(spark, os.path.join(out_dir, "last_writes"), batch_id)
     merged = merge_applications(apps, intake.patches, earlier)
-    conform_applications(merged).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
-    write_snapshot(last_writes(intake.patches, earlier), os.path.join(out_dir, "last_writes"), batch_id)
-    path = write_snapshot(upsert_applications(merged), os.path.join(out_dir, "applications"), batch_id)
-    return spark.read.parquet(path)
-
+    write(conform_applications(merged), "violations")
+    write(last_writes(intake.patches, earlier), "last_writes")
+    return spark.read.parquet(write(upsert_applications(merged), "applications"))

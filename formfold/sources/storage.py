@@ -119,6 +119,14 @@ def read_snapshot_before(spark: SparkSession, table_dir: str, batch_id: int) ->
     return spark.read.parquet(os.path.join(table_dir, names[-1])) if names else None
 
 
+def read_batches(spark: SparkSession, table_dir: str, ddl: str, before: int | None = None) -> DataFrame:
+    """All complete batches of a table that every run adds to (only those before ``before``), empty if there are none."""
+    names = [n for n in complete_snapshots(spark, table_dir) if before is None or n < snapshot_name(before)]
+    if not names:
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(*(os.path.join(table_dir, n) for n in names))
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once to a table under the shared checkpoint folder and
     read it back, cutting the lineage.

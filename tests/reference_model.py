@@ -208,6 +208,21 @@ def intake(tables_dir):
     return subs, files, patches
 
 
+def stored_documents(tables_dir):
+    """Stored uploads and signatures with their bytes."""
+    content = {r["tmp_name"]: r["content"] for r in load(tables_dir, "temp_files")}
+    subs, files, _ = intake(tables_dir)
+    out = [dict(kind="upload", seq=f["seq"], field=f["field"], idx=f["idx"], submission_id=f["submission_id"],
+                url=f["url"], content=content[f["tmp_name"]]) for f in files if f["reject_reason"] is None]
+    for p in subs:
+        if p["form_name"] == "owner_inform" and p["fields"].get("signature"):
+            image, url = signature(p["fields"]["signature"], p["submission_id"], p["ts"])
+            if image is not None:
+                out.append(dict(kind="signature", seq=p["seq"], field="signature", idx=None,
+                                submission_id=p["submission_id"], url=url, content=image))
+    return out
+
+
 def typed(col, v):
     if v is None:
         return None
