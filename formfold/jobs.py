@@ -22,6 +22,9 @@ from formfold.operators import cleanse, steps
 from formfold.operators.dimensions import industry_taxonomy as _taxonomy
 from formfold.operators.dimensions import match_industries as _match
 from formfold.operators.drop_off import step_drop_off as _step_drop_off
+from formfold.operators.duplicates import duplicate_applications as _duplicates
+from formfold.operators.history import application_history as _history
+from formfold.operators.history import edits_after_acceptance as _edits
 from formfold.operators.identity import clean_keys as _clean_keys
 from formfold.operators.identity import resolve_submission_ids as _resolve
 from formfold.operators.merge import (
@@ -40,10 +43,10 @@ from formfold.operators.merge import (
 from formfold.operators.merge import (
     violation_summary as _violation_summary,
 )
+from formfold.operators.orphans import orphaned_files as _orphans
 from formfold.operators.patches import fold_patches as _fold
 from formfold.operators.projection import project_form_fields as _project
 from formfold.operators.projection import route_submissions as _route
-from formfold.operators.projection import success_events as _success_events
 from formfold.operators.sessions import sessionize
 from formfold.operators.signatures import extract_signatures as _extract_signatures
 from formfold.operators.uploads import attach_upload_urls as _attach
@@ -60,8 +63,9 @@ from formfold.sources.accept_requests import read_accept_requests as _read_reque
 from formfold.sources.applications import ensure_applications_table as _ensure
 from formfold.sources.form_posts import SUBMISSION_COLUMNS, dropped_forms, posted_values, read_form_posts as _read_posts
 from formfold.sources.form_posts import submissions as _submissions
-from formfold.sources.storage import new_run_dir, write_snapshot
+from formfold.sources.storage import materialize, new_run_dir, write_snapshot
 from formfold.sources.tables import Tables, table_path
+from formfold.streaming.events import add_success_events, daily_counts, event_table, stream_success_events
 
 
 def _intake(spark: SparkSession, tables_dir: str) -> Intake:
@@ -74,6 +78,11 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_applications(t.applications, _intake(spark, tables_dir).patches)
 
 
+def _staged_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The patches, written once for jobs that read them several times."""
+    return materialize(_intake(spark, tables_dir).patches, "patches")
+
+
 def _merged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged table for jobs that need no ids of new applications."""
     return merge_rows(Tables(spark, tables_dir).applications, _intake(spark, tables_dir).patches)
@@ -129,11 +138,19 @@ def route_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def success_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The browser's form-success analytics events, appended to an event table."""
-    events = _success_events(Tables(spark, tables_dir).form_posts)
-    path = os.path.join(new_run_dir(spark, "success_events"), "events")
-    events.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    """The browser's form-success analytics events, added to an event table."""
+    out = new_run_dir(spark, "success_events")
+    add_success_events(Tables(spark, tables_dir).form_posts, out, batch_id=0)
+    return event_table(spark, out).select("seq", "event_ts", "event", "form_label", "page_path")
+
+
+def daily_form_successes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form-success events and their browsers per day and form, kept current by
+    the streaming job after all form posts present have been processed."""
+    out = new_run_dir(spark, "daily_form_successes")
+    posts = table_path(tables_dir, "form_posts")
+    stream_success_events(spark, posts, out, os.path.join(out, "checkpoint")).awaitTermination()
+    return daily_counts(spark, out)
 
 
 def sessionize_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,6 +350,31 @@ def daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def application_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value an application has held, and from when to when."""
+    return _history(Tables(spark, tables_dir).applications, _staged_patches(spark, tables_dir))
+
+
+def edits_after_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of accepted applications that were changed afterwards, which the back office is not sent again."""
+    apps = Tables(spark, tables_dir).applications
+    return _edits(apps, _staged_patches(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def duplicate_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications of the same owner or business, after all posts."""
+    return _duplicates(_upsert(_merged(spark, tables_dir)))
+
+
+def orphaned_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored documents and signatures that no application refers to after all posts."""
+    t = Tables(spark, tables_dir)
+    intake = prepare_intake(t.form_posts, t.temp_files, t.form_fields, DEFAULT_BASE_URL, stage=True)
+    files = blob_rows(intake, t.temp_files).select("kind", "seq", "field", "idx", "url", "n_bytes")
+    table = merge_rows(t.applications, intake.patches)
+    return _orphans(files, table, intake.patches).select("kind", "seq", "field", "idx", "url", "n_bytes", "reason")
+
+
 # Accepting and exporting --------------------------------------------------------
 
 def read_accept_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

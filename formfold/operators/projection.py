@@ -36,13 +36,14 @@ def route_submissions(subs: DataFrame) -> DataFrame:
     return subs.withColumn("next_step", step).withColumn("redirect_path", F.concat(F.lit("/apply/?"), step))
 
 
-def success_events(posts: DataFrame) -> DataFrame:
+def success_events(posts: DataFrame, *more: str) -> DataFrame:
     """The browser's ``form_success`` event for every submit of the seven
-    labelled forms, 1.5 seconds after the post, whatever the server did."""
+    labelled forms, 1.5 seconds after the post, whatever the server did.
+    ``more`` names columns of the post to keep."""
     label = F.try_element_at(_literal_map(SUCCESS_LABELS), F.col("form_name"))
     return (
         posts.where(F.col("form_name").isin(*SUCCESS_LABELS))
-        .select("seq", "ts", "form_name", "page_path")
+        .select("seq", "ts", "form_name", "page_path", *more)
         .dropDuplicates(["seq"])
         .select(
             "seq",
@@ -50,5 +51,6 @@ def success_events(posts: DataFrame) -> DataFrame:
             F.lit("form_success").alias("event"),
             label.alias("form_label"),
             "page_path",
+            *more,
         )
     )

@@ -93,14 +93,14 @@ def snapshot_name(batch_id: int) -> str:
     return f"batch={batch_id:012d}"
 
 
-def write_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> str:
+def write_snapshot(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the complete snapshot of ``batch_id`` and return its path.
 
     Rewriting the same batch id (a retried batch) replaces that snapshot
     only; Spark writes ``_SUCCESS`` after all files, which marks it complete.
     """
     path = os.path.join(table_dir, snapshot_name(batch_id))
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
     return path
 
 
@@ -120,11 +120,17 @@ def read_snapshot_before(spark: SparkSession, table_dir: str, batch_id: int) ->
 
 
 def read_batches(spark: SparkSession, table_dir: str, ddl: str, before: int | None = None) -> DataFrame:
-    """All complete batches of a table that every run adds to (only those before ``before``), empty if there are none."""
+    """All complete batches of a table that every run adds to, empty if there are none.
+
+    ``before``: only batches below this one. ``ddl`` may name partition columns,
+    ``batch`` included.
+    """
     names = [n for n in complete_snapshots(spark, table_dir) if before is None or n < snapshot_name(before)]
     if not names:
         return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(*(os.path.join(table_dir, n) for n in names))
+    paths = [os.path.join(table_dir, n) for n in names]
+    columns = [c.split()[0] for c in ddl.split(", ")]
+    return spark.read.option("basePath", table_dir).schema(ddl).parquet(*paths).select(*columns)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:

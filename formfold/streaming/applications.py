@@ -39,14 +39,7 @@ from formfold.schema import (
 from formfold.sources.accept_requests import read_accept_requests
 from formfold.sources.form_posts import known_form
 from formfold.sources.storage import exists, latest_snapshot, list_dir, snapshot_name, write_snapshot
-
-
-def stream_source_path(path: str) -> str:
-    """A path a file stream can read: folders as they are, a single file as a
-    one-file glob (file streams need a folder or a pattern)."""
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+from formfold.sources.tables import stream_source_path
 
 
 def tagged_stream(spark: SparkSession, posts_path: str, bodies_path: str,

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formfold.operators.sessions import sessionize
 from formfold.schema import FORM_POSTS_DDL, FORMS, SESSION_HOURS
 from formfold.sources.storage import complete_snapshots, materialize
+from formfold.sources.tables import stream_source_path
 
 ASSIGNED_DDL = (
     "seq bigint, ts timestamp, browser_id string, session_no int, session_start timestamp, session_start_seq bigint"
@@ -89,8 +90,6 @@ def sessionize_stream(spark: SparkSession, posts_path: str, out_dir: str, checkp
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the session stream over form-post files, writing each batch's
     assignments under ``out_dir/batch=...`` (replaced if the batch is retried)."""
-    from formfold.streaming.applications import stream_source_path
-
     reader = spark.readStream.schema(FORM_POSTS_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
