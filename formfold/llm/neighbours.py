@@ -13,10 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+
+from formfold.llm.ranking import empty_lists, keep_best
 
 LEAF = 512
+COMPARED_AT_ONCE = 1 << 16  # exact products worked out in one go
 
 
 @dataclass
@@ -29,7 +33,7 @@ class Node:
 
 
 class VantageTree:
-    """Search tree over the rows of ``vectors``, which are distinct."""
+    """Search tree over the rows of ``vectors``, which are distinct. Of equal products the smaller row is nearer."""
 
     def __init__(self, vectors: np.ndarray, leaf: int = LEAF):
         self.vectors, self.leaf = vectors, leaf
@@ -56,19 +60,24 @@ class VantageTree:
         exceeds the distance of the k-th vector found so far. 1 is exact;
         larger values skip more and may miss neighbours.
         """
-        found = np.full((len(queries), k), -1)
-        score = np.full((len(queries), k), -np.inf)
+        score, found = empty_lists(len(queries), k)
         lifted = np.column_stack([queries, np.zeros(len(queries))])
-        reach2 = (queries**2).sum(1) + self.norm2
+        square = (queries**2).sum(1)
+        reach2 = square + self.norm2
+        # How far a product taken from a matrix multiplication can be off.
+        slack = 4 * queries.shape[1] * np.finfo(float).eps * np.sqrt(square * self.norm2)
 
         def visit(node: Node, q: np.ndarray) -> None:
             if not len(q):
                 return
             if node.rows is not None:
-                scores = np.hstack([score[q], queries[q] @ self.vectors[node.rows].T])
-                rows = np.hstack([found[q], np.broadcast_to(node.rows, (len(q), len(node.rows)))])
-                best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-                score[q], found[q] = np.take_along_axis(scores, best, 1), np.take_along_axis(rows, best, 1)
+                near = queries[q] @ self.vectors[node.rows].T
+                border = np.sort(np.hstack([score[q], near]), axis=1)[:, -k]
+                # All that may belong to the k nearest are compared by their exact products.
+                at, column = np.nonzero(near >= (border - 2 * slack[q])[:, None])
+                for i in range(0, len(at), COMPARED_AT_ONCE):
+                    asked, row = q[at[i : i + COMPARED_AT_ONCE]], node.rows[column[i : i + COMPARED_AT_ONCE]]
+                    keep_best(score, found, asked, exact_products(queries[asked], self.vectors[row]), row)
                 return
             away = _distance(lifted[q], node.vantage)
             gap = np.stack([np.maximum(np.maximum(low - away, away - high), 0) for low, high, _ in node.halves])
@@ -76,21 +85,32 @@ class VantageTree:
             for turn in (0, 1):
                 for half in (0, 1):
                     mine = near == bool(half ^ turn)
-                    reach = np.sqrt(np.maximum(reach2[q] - 2 * score[q].min(1), 0))
-                    visit(node.halves[half][2], q[mine & ~(gap[half] * factor > reach * (1 + 1e-9))])
+                    # A little farther than the k-th vector, so that rounding never skips an equally near one.
+                    reach = np.sqrt(np.maximum(reach2[q] - 2 * score[q].min(1), 0) + 1e-12 * reach2[q])
+                    visit(node.halves[half][2], q[mine & ~(gap[half] * factor > reach)])
 
         visit(self.root, np.arange(len(queries)))
         return found, score
 
 
+def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products row by row: the same sum for equal vectors, wherever they stand."""
+    return (a * b).sum(1)
+
+
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(((a - b) ** 2).sum(1))
 
 
+def finite(vector: Column) -> Column:
+    """Whether a vector is not null and every component is a finite number."""
+    numbers = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return F.coalesce(numbers, F.lit(False))
+
+
 def usable(vector: Column) -> Column:
-    """Whether a vector takes part: not null, not zero, and every component is a finite number."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    """Whether a vector takes part: ``finite`` and not zero."""
+    return finite(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def _search_shard(queries: pd.DataFrame, shard: pd.DataFrame, k: int, factor: float) -> pd.DataFrame:
@@ -98,25 +118,42 @@ def _search_shard(queries: pd.DataFrame, shard: pd.DataFrame, k: int, factor: fl
     none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
     if queries.empty or shard.empty:
         return none
-    shard = shard.sort_values("vec_id", kind="stable")
+    queries, shard = queries.drop_duplicates("vec_id"), shard.drop_duplicates("vec_id").sort_values("vec_id")
     ids = shard["vec_id"].to_numpy()
     every, asked = (np.array(x["vector"].tolist(), dtype=float) for x in (shard, queries))
-    # Equal vectors are one row of the tree; the k + 1 smallest ids of each can matter.
-    vectors, group = np.unique(every, axis=0, return_inverse=True)
-    order = np.argsort(group.ravel(), kind="stable")
-    starts = np.searchsorted(group.ravel()[order], np.arange(len(vectors) + 1))
+    # Equal vectors are one row of the tree, in order of their smallest ids; the k + 1 smallest of each can matter.
+    _, first, group = np.unique(every, axis=0, return_index=True, return_inverse=True)
+    row_of = np.empty(len(first), np.int64)
+    row_of[np.argsort(first)] = np.arange(len(first))
+    group, vectors = row_of[group.ravel()], every[np.sort(first)]
+    order = np.argsort(group, kind="stable")
+    starts = np.searchsorted(group[order], np.arange(len(vectors) + 1))
     own = queries["vec_id"].to_numpy()
-    rows, _ = VantageTree(vectors).search(asked, k + 1, factor)
+    rows, scores = VantageTree(vectors).search(asked, k + 1, factor)
     q, c = np.nonzero(rows >= 0)
     hit = rows[q, c]
-    exact = (asked[q] * vectors[hit]).sum(1)  # the same sum for equal vectors in any shard
     copies = np.minimum(starts[hit + 1] - starts[hit], k + 1)
     at = np.repeat(starts[hit] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-    out = pd.DataFrame({"query_id": np.repeat(own[q], copies), "vec_id": ids[order[at]], "score": np.repeat(exact, copies)})
+    out = pd.DataFrame({"query_id": np.repeat(own[q], copies), "vec_id": ids[order[at]], "score": np.repeat(scores[q, c], copies)})
     out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
     return out.groupby("query_id").head(k)
 
 
+def dealt(table: DataFrame, name: str, parts: int) -> DataFrame:
+    """Adds ``name``: one of ``parts`` parts, by a hash of vec_id."""
+    return table.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+
+
+def in_blocks(queries: DataFrame, vectors: DataFrame, blocks: int, shards: int) -> PandasCogroupedOps:
+    """Each block of ``queries`` (with a column block) with each shard of ``vectors`` (with a column shard)."""
+
+    def copied(table: DataFrame, name: str, copies: int) -> GroupedData:
+        numbers = F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))
+        return table.withColumn(name, F.explode(numbers)).groupBy("block", "shard")
+
+    return copied(queries, "shard", shards).cogroup(copied(vectors, "block", blocks))
+
+
 def nearest(
     vectors: DataFrame,
     queries: DataFrame,
@@ -127,8 +164,9 @@ def nearest(
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each of ``queries``.
 
-    Both tables have vec_id and vector (all of one length); vec_id is unique
-    and a query's own row is left out. Returns query_id, rank (from 1), vec_id
+    Both tables have vec_id and vector (all of one length); other columns are
+    ignored. A query's own row is left out, and of rows with the same vec_id one
+    counts. Returns query_id, rank (from 1), vec_id
     and score, ties to the smaller vec_id. Vectors that are not ``usable``
     take no part. Blocks of ``query_rows`` queries meet shards of
     ``shard_rows`` vectors, so no task holds more than one of each.
@@ -136,13 +174,7 @@ def nearest(
     vectors, queries = (t.select("vec_id", "vector").where(usable(F.col("vector"))) for t in (vectors, queries))
     shards, blocks = (max(1, -(-t.count() // n)) for t, n in ((vectors, shard_rows), (queries, query_rows)))
 
-    def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        table = table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-        return table.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
-
-    left = dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
-    right = dealt(vectors, "shard", shards, "block", blocks).groupBy("block", "shard")
-    found = left.cogroup(right).applyInPandas(
+    found = in_blocks(dealt(queries, "block", blocks), dealt(vectors, "shard", shards), blocks, shards).applyInPandas(
         lambda q, v: _search_shard(q, v, k, factor), "query_id long, vec_id long, score double"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
