@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # The pre-tokenizer's split: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space in the sense of the pattern, in runs too long for its look-ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 ID_BYTES = 4  # ids are packed as little-endian unsigned 32-bit integers
 
 
@@ -64,11 +66,26 @@ class ByteLevelEncoder:
         added = {t["content"] for t in spec["added_tokens"]}
         ranks = {bytes(to_byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._piece = tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self._special = SpecialTokens(spec["added_tokens"] if special else [])
 
     def encode(self, text: str) -> bytes:
         """Packed ids of ``text``."""
-        return self._special.encode(text, lambda part: pack_ids(self._bpe.encode_ordinary(part)))
+        return self._special.encode(text, self._ordinary)
+
+    def _ordinary(self, text: str) -> bytes:
+        """Packed ids of a text without special tokens.
+
+        The pattern takes a run of white space as one piece, but for its last
+        character if more text follows. Long runs are cut out by that rule, as
+        the pattern itself would run out of stack.
+        """
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self._bpe.encode_ordinary(text[start : run.start()]) + self._piece.encode_ordinary(text[run.start() : end])
+            start = end
+        return pack_ids(ids + self._bpe.encode_ordinary(text[start:]))
 
 
 @lru_cache(maxsize=4)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formfold.llm import bpe, language, neighbours, packing, quality, quality_rules, secrets, sharding, simhash, token_counts
+from formfold.llm import bpe, language, neighbours, packing, quality, quality_rules, secrets, sharding, simhash, token_counts, toxicity
 from formfold.llm.encoding import ID_BYTES
 from formfold.sources.storage import materialize, new_run_dir
 from formfold.sources.tables import read_table
@@ -24,7 +24,9 @@ END_OF_TEXT = 50256  # the byte vocabulary's end-of-text id
 SEQUENCE_TOKENS = 2048
 LANGUAGES = ("de", "en", "es", "fr")
 GOOD_SCORE = 0.3
+TOXIC_SCORE = 0.7
 SURE_LANGUAGE = 0.5
+LEDGER_CONF = "spark.formfold.secrets.ledger"
 
 
 def vocabulary(name: str) -> str:
@@ -66,10 +68,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count and places of the secrets in each document."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    findings = secrets.scan_blobs(secrets.unseen_blobs(documents, secrets.RULES, ledger=None))
-    found = secrets.secrets_by_path(documents, findings)
+    """Count and places of the secrets in each document.
+
+    The ledger of scanned texts lies in the folder that the session's
+    ``spark.formfold.secrets.ledger`` names: a later start then scans new texts
+    only. Without the setting each start has a ledger of its own.
+    """
+    ledger = spark.conf.get(LEDGER_CONF, None) or new_run_dir(spark, "secrets_ledger")
+    found = secrets.scan_new_versions(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ledger)
     kinds = F.transform("spans", lambda s: s["kind"])
     count = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in secrets.RULES]
     spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -93,12 +99,19 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is toxic, by dictionaries trained on the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit(documents, read_table(spark, tables_dir, "labels"))
+    scored = documents.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def _identified(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``found`` (language) and ``confidence``; the declared language is ``lang``, the host ``source``."""
+    """``documents`` with language and confidence; the declared language is ``lang``, the host ``source``."""
     texts = documents.select(F.col("doc_id").alias("row_id"), "text", F.col("lang").alias("language"))
     model = language.fit(texts, LANGUAGES)
-    none = F.lit(None).cast("string")
-    return language.identify(documents, model, F.col("text"), F.col("lang"), F.col("source"), none)
+    return language.identify(documents, model, F.col("text"), F.col("lang"), F.col("source"), language.address_suffix(F.col("source")))
 
 
 def _understood() -> Column:
@@ -119,7 +132,7 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1))
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1))
     text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
-    found = language.identify(pages, model, text, declared, host, F.regexp_extract(host, r"\.([^.]+)$", 1))
+    found = language.identify(pages, model, text, declared, host, language.address_suffix(host))
     return found.select("page_id", "language", "confidence")
 
 
@@ -162,23 +175,18 @@ def keep_good_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id.
-
-    Rows with a null doc_id stay only where no other row has their group.
-    """
-    groups = simhash.near_duplicates(documents)
-    spare = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_spare")).distinct()
-    kept = documents.join(spare, F.col("doc_id").eqNullSafe(F.col("_spare")), "left_anti")
-    return kept.dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the smallest doc_id."""
+    return simhash.one_of_each_group(documents)
 
 
 def mask_document_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with every secret in their texts masked, and n_chars to match."""
-    findings = secrets.scan_blobs(secrets.unseen_blobs(documents, secrets.RULES, ledger=None))
-    found = secrets.secrets_by_path(documents, findings)
+    """``documents`` with every secret in their texts masked, and n_chars to match. Other columns stay as they are."""
+    packed = documents.select(F.struct("*").alias("document"), "text")
+    found = secrets.scan_new_versions(packed, new_run_dir(documents.sparkSession, "secrets_ledger"))
     has = F.size("spans") > 0
-    found = found.withColumn("text", F.when(has, secrets.mask_secrets(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
+    masked = F.when(has, secrets.mask_secrets(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    columns = {c: F.col("document")[c] for c in documents.columns} | {"text": masked}
+    if "n_chars" in columns:
         kind = documents.schema["n_chars"].dataType
-        found = found.withColumn("n_chars", F.when(has, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return found.select(*documents.columns)
+        columns["n_chars"] = F.when(has, F.char_length(masked).cast(kind)).otherwise(columns["n_chars"])
+    return found.select(*(column.alias(name) for name, column in columns.items()))

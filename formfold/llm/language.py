@@ -66,6 +66,11 @@ def fit(texts: DataFrame, languages: tuple[str, ...], max_rows: int = MAX_TRAINI
     return LanguageModel(languages, np.vstack([log_shares(count_grams(sample, len(languages), prose)), none]))
 
 
+def address_suffix(host: Column) -> Column:
+    """What follows the last dot of a host name, in lower case; null if there is none."""
+    return F.nullif(F.lower(F.regexp_extract(host, r"\.([^.]+)$", 1)), F.lit(""))
+
+
 def host_priors(pages: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     """How likely each language is on each host, from grouped counts of declared languages.
 

@@ -8,12 +8,18 @@ every path that has the blob. Everything here is DataFrame functions.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formfold.sources.storage import complete_snapshots, read_batches, write_snapshot
+
+SCANNED_DDL = "blob_id string, rule string"
+FINDINGS_DDL = "blob_id string, rule string, kind string, start bigint, end bigint"
 MASK = "[secret]"
+PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -111,14 +117,36 @@ def findings_by_blob(findings: DataFrame, rules: tuple[Rule, ...] = RULES) -> Da
 def secrets_by_path(versions: DataFrame, findings: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``versions`` (with a column text) and their ``spans``; a text without secrets has an empty list.
 
+    A column ``spans`` of their own goes.
+
     ``findings`` are all findings so far, those of earlier runs included.
     """
     spans = findings_by_blob(findings, rules).withColumnRenamed("blob_id", "_blob_id")
-    joined = versions.withColumn("_blob_id", blob_id(F.col("text"))).join(spans, "_blob_id", "left").drop("_blob_id")
+    # Copies of one text may be a large share of all rows: each part of them meets a copy of its findings.
+    copies = spans.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    rows = versions.drop("spans").withColumns({"_blob_id": blob_id(F.col("text")), "_part": F.spark_partition_id() % PARTS})
+    joined = rows.join(copies, ["_blob_id", "_part"], "left").drop("_blob_id", "_part")
     empty = F.array().cast(spans.schema["spans"].dataType)
     return joined.withColumn("spans", F.coalesce("spans", empty))
 
 
+def scan_new_versions(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``versions`` (with a column text) and their ``spans``, scanning only what the ledger lacks.
+
+    ``ledger_dir`` keeps the findings of every start and which rule versions have
+    scanned which texts. Both are added to; the findings come first, so a start
+    that stops in between is done over in full. One start at a time may use a ledger.
+    """
+    spark = versions.sparkSession
+    scanned, findings = (os.path.join(ledger_dir, name) for name in ("scanned", "findings"))
+    batch_id = len(complete_snapshots(spark, scanned))
+    blobs = unseen_blobs(versions, rules, read_batches(spark, scanned, SCANNED_DDL) if batch_id else None)
+    write_snapshot(scan_blobs(blobs, rules), findings, batch_id)
+    write_snapshot(update_ledger(blobs), scanned, batch_id)
+    found = read_batches(spark, findings, FINDINGS_DDL, before=batch_id + 1)
+    return secrets_by_path(versions, found.where(F.col("rule").isin([r.id for r in rules])), rules)
+
+
 def mask_secrets(text: Column, spans: Column) -> Column:
     """``text`` with every secret replaced by ``MASK``; overlapping secrets share one mask."""
     # For each span, the end of those before it tells how much of the text between to keep.

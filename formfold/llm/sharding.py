@@ -73,7 +73,7 @@ def find_borders(keys: DataFrame, total: tuple[int, int], parts: int, tolerance:
 def shard_by_bytes(
     documents: DataFrame, shards: int, tolerance: float = 0.001, slice_bytes: int = 32 << 20
 ) -> DataFrame:
-    """Adds ``shard`` and ``slot`` (from 0 without gaps in each shard) to ``documents``.
+    """Adds ``shard`` and ``slot`` (from 0 without gaps in each shard) to ``documents``, whose own columns of these names go.
 
     Shards have near equal sizes, where a row counts the UTF-8 bytes of
     ``text`` (null: none) plus 1. Within a shard the rows move in slices of
@@ -100,4 +100,5 @@ def shard_by_bytes(
     dealt = documents.select(F.struct("*").alias("_row"), key.alias("_key")).withColumn("_at", deal("_key"))
     order = Window.partitionBy("_at.slice").orderBy("_key", "_row.doc_id")
     dealt = dealt.withColumn("_slot", F.col("_at.before") + F.row_number().over(order) - 1)
-    return dealt.select("_row.*", F.col("_at.shard").alias("shard"), F.col("_slot").alias("slot"))
+    kept = [F.col("_row")[c].alias(c) for c in documents.columns if c not in ("shard", "slot")]
+    return dealt.select(*kept, F.col("_at.shard").alias("shard"), F.col("_slot").alias("slot"))

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -64,6 +65,12 @@ def test_encoders_match_the_tokenizers_library():
         assert own.decode(packed) == word.decode(expected, skip_special_tokens=False)
 
 
+def test_very_long_white_space_encodes_as_in_the_tokenizers_library():
+    byte, own = tokenizer(jobs.BYTE_VOCABULARY), encoding.encoder(jobs.vocabulary(jobs.BYTE_VOCABULARY))
+    for text in (" " * 2_000_000, "ab" + "\n" * 2_000_000 + "cd", "a" + " " * 1_000_000 + "b", "a" + " \n" * 9000 + "\u3000b", " " * 10_000 + "<"):
+        assert ids(own.encode(text)) == byte.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_matches_best_fit_decreasing():
     rng = random.Random(1)
     for capacity, n in ((10, 200), (64, 500), (1, 3)):
@@ -136,10 +143,25 @@ def test_close_pairs_are_complete(spark):
     assert {frozenset(p) for p in pairs} == expected
 
 
+def plain_fingerprint(text):
+    """SimHash by counting bits one by one."""
+    words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+    words = [w for w in re.split("[ \t-\r]+", words) if w]
+    grams = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64(g.encode(), seed=42).intdigest() for g in grams]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_match_plain_counting():
+    rng = random.Random(11)
+    for text in [*ODD_TEXTS, "Ärger A B", *(words(rng, rng.randint(1, 40)).title() for _ in range(50))]:
+        assert simhash.fingerprint(text or "", 3) & (2**64 - 1) == plain_fingerprint(text)
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rng = random.Random(6)
     texts = [*ODD_TEXTS[:7], *["hot text " * 9] * 900, *(words(rng, rng.randint(1, 60)) for _ in range(1800))]
-    rows = sharding.shard_by_bytes(documents(spark, texts).drop("shard"), shards=8, slice_bytes=5000).collect()
+    rows = sharding.shard_by_bytes(documents(spark, texts).withColumn("slot", F.lit("own")), shards=8, slice_bytes=5000).collect()
     assert len(rows) == len(texts)
     size, slots = Counter(), defaultdict(list)
     for r in rows:
@@ -148,7 +170,7 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
         slots[r.shard].append(r.slot)
     assert max(size.values()) - min(size.values()) <= 2 * max(len(t or "") for t in texts) + 2
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sharding.shard_by_bytes(documents(spark, []).drop("shard"), shards=8).count() == 0
+    assert sharding.shard_by_bytes(documents(spark, []), shards=8).count() == 0
 
 
 KEY = "AKIA" + "Q7" * 10  # made up
@@ -186,6 +208,39 @@ def test_secret_spans_and_the_ledger(spark):
     assert masked[7] == masked[8] == "[secret], [secret]"
 
 
+def test_a_second_scan_reads_only_new_texts(spark, tmp_path):
+    ledger = str(tmp_path)
+    versions = documents(spark, SECRET_TEXTS).withColumn("spans", F.lit("own"))
+    first = secrets.scan_new_versions(versions, ledger).select("doc_id", "spans").collect()
+    again = secrets.scan_new_versions(versions, ledger).select("doc_id", "spans").collect()
+    assert sorted(first) == sorted(again)
+    assert any(r.spans for r in first)
+    more = documents(spark, [*SECRET_TEXTS, "secret = abcdefgh"])
+    rows = {r.doc_id: r for r in secrets.scan_new_versions(more, ledger).collect()}
+    assert [(s.start, s.end, s.kind) for s in rows[len(SECRET_TEXTS)].spans] == [(0, 17, "assign")]
+    scanned = [spark.read.parquet(f"{ledger}/scanned/batch={i:012d}").select("blob_id").distinct().count() for i in range(3)]
+    assert scanned == [len({t or "" for t in SECRET_TEXTS}), 0, 1]
+    kept = jobs.mask_document_secrets(versions)
+    assert kept.columns == versions.columns
+    assert {r.spans for r in kept.collect()} == {"own"}
+
+
+def test_trees_split_where_a_plain_search_does():
+    rng = np.random.default_rng(3)
+    for _ in range(20):
+        x = rng.integers(0, 12, (80, 3)).astype(float)
+        y = (x[:, rng.integers(3)] > rng.integers(2, 10)) ^ (rng.random(80) < 0.1)
+        p = (y.sum() + 1) / (len(y) + 2)
+        slope, curve = y - p, p * (1 - p)
+
+        def gain(side):
+            return sum(slope[m].sum() ** 2 / (curve * m.sum() + 1) for m in (side, ~side)) - slope.sum() ** 2 / (curve * 80 + 1)
+
+        best = max(gain(x[:, j] <= c) for j in range(3) for c in range(12))
+        tree = quality.train(x, y.astype(float), trees=1, depth=1)
+        assert abs(gain(x[:, tree.feature[0, 0]] <= tree.threshold[0, 0]) - best) < 1e-9
+
+
 def test_quality_trees_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = {r.doc_id: r.quality for r in read_table(spark, folder, "labels").collect()}
@@ -208,6 +263,27 @@ def test_languages(spark, data_root, odd):
     assert all(abs(sum(r.prior) - 1) < 1e-9 for r in priors.collect())
 
 
+def test_languages_without_the_declared_one(spark, data_root):
+    docs = read_table(spark, os.path.join(data_root, "sf0.01"), "documents")
+    learned = docs.where("doc_id % 2 = 0").select(F.col("doc_id").alias("row_id"), "text", F.col("lang").alias("language"))
+    model = language.fit(learned, jobs.LANGUAGES)
+    others = docs.where("doc_id % 2 = 1 and length(text) > 100")
+    nothing = F.lit(None).cast("string")
+    found = language.identify(others, model, F.col("text"), nothing, nothing, nothing).select("lang", "language").collect()
+    assert len(found) > 300
+    assert np.mean([r.lang == r.language for r in found]) > 0.95
+
+
+def test_page_languages_agree_with_their_markup(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    found = {r.page_id: r.language for r in jobs.page_languages(spark, folder).collect()}
+    pages = read_table(spark, folder, "pages").collect()
+    assert found.keys() == {p.page_id for p in pages}
+    declared = {p.page_id: m[1].lower() for p in pages if (m := re.search("<html[^>]*lang=[\"']?([a-zA-Z]+)", p.html or ""))}
+    known = [i for i, x in declared.items() if x in jobs.LANGUAGES and found[i] != language.UNKNOWN]
+    assert np.mean([found[i] == declared[i] for i in known]) > 0.8
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     rng = random.Random(8)
     texts = [*ODD_TEXTS, *(words(rng, rng.randint(0, 50)) for _ in range(60))]
@@ -245,6 +321,29 @@ def test_nearest_vectors_match_brute_force(spark):
     assert len(found) == 35
 
 
+def test_of_equally_near_vectors_the_smallest_ids_stand(spark):
+    rng = np.random.default_rng(5)
+    # All differ, and all have the product 1 with the query.
+    rows = [(0, [1.0, 0.0, 0.0]), *((i, [1.0, *map(float, rng.integers(-4000, 4000, 2) / 8)]) for i in range(1, 3000))]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(3)
+    for shard_rows in (10_000, 300):
+        found = neighbours.nearest(table, table.where("vec_id = 0"), 20, shard_rows=shard_rows).orderBy("rank").collect()
+        assert [r.vec_id for r in found] == list(range(1, 21))
+    assert neighbours.nearest(table.limit(0), table.limit(0), 20).count() == 0
+
+
+def test_likelihood_ratio_matches_plain_counts(spark):
+    texts = ["good words here", "good words again", "bad junk $$$", None, "", "ab"]
+    ratios = quality_rules.learn_ratios(documents(spark, texts), documents(spark, texts).where("doc_id < 2"))
+    grams = [[t[i : i + 3] for i in range(len(t) - 2)] for t in (x or "" for x in texts)]
+    trusted, every = Counter(sum(grams[:2], [])), Counter(sum(grams, []))
+    size = len(ratios)
+    got = documents(spark, texts).select("doc_id", quality_rules.likelihood_ratio(F.col("text"), ratios).alias("r")).collect()
+    for r in got:
+        each = [np.log((trusted[g] + 1) / (trusted.total() + size)) - np.log((every[g] + 1) / (every.total() + size)) for g in grams[r.doc_id]]
+        assert r.r == pytest.approx(np.mean(each) if each else 0)
+
+
 def test_quality_rule_facts_and_verdicts(spark, data_root):
     text = "a b c d e f\na b c d e f\n\n  \n x*y <b> a b c d e f"
     assert quality_rules.facts(text) == (20, 24, 3, 1, 18)
@@ -275,10 +374,16 @@ def test_pipeline_keeps_its_columns_and_good_documents(spark, data_root):
         assert stage(spark, empty, folder).count() == 0
 
 
-def test_rows_without_ids_do_not_break_the_near_duplicate_filter(spark):
-    rows = [(None, "one two three four"), (7, "one two three four"), (3, "other words stand here now"), (None, "alone in the whole table")]
-    kept = jobs.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id for r in kept} >= {7, 3}
+def test_one_of_each_group_stays_with_or_without_ids(spark):
+    rows = [
+        (None, "one two three four", "a"), (7, "one two three four", "b"), (9, "one two three four", "c"),
+        (None, "alone in the whole table", "d"), (None, "also alone but without any number", "e"),
+        (None, "twice here and no id at all", "f"), (None, "twice here and no id at all", "f"),
+        (3, "repeated row of the table", "g"), (3, "repeated row of the table", "g"), (3, "same id but quite another text", "h"),
+    ]
+    kept = jobs.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted(r.row for r in kept.collect()) == ["b", "d", "e", "f", "g", "h"]
 
 
 def test_round_trip_job_hashes(spark, data_root):
