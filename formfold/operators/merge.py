@@ -154,14 +154,20 @@ def merge_rows(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None =
     (its first patch) and ``_violations``. ``status`` is never changed.
     ``earlier`` holds the last writes of earlier runs (see ``last_writes``):
     a patch that arrives late then leaves newer values alone.
+    """
+    writes = explode_patches(patches)
+    if earlier is not None:
+        writes = writes.unionByName(earlier.join(patches.select("submission_id").distinct(), "submission_id", "left_semi"))
+    return merge_writes(apps, writes)
+
+
+def merge_writes(apps: DataFrame, writes: DataFrame) -> DataFrame:
+    """The rows of ``merge_rows`` for single ``writes`` (submission_id, seq, ts, column, value).
 
     The per-column expressions are written as SQL text and parsed by Spark
     in one call each; built from Python column objects, the 51 columns take
     thousands of calls into the JVM and seconds of driver time per job.
     """
-    writes = explode_patches(patches)
-    if earlier is not None:
-        writes = writes.unionByName(earlier.join(patches.select("submission_id").distinct(), "submission_id", "left_semi"))
     per_key = _per_key(_per_column(writes))
     existing = apps.withColumn("_existed", F.lit(True))
     joined = existing.join(per_key, "submission_id", "full_outer").select(
@@ -230,6 +236,21 @@ def last_writes(patches: DataFrame, earlier: DataFrame | None = None) -> DataFra
     return last.select("submission_id", "w.seq", "w.ts", "column", "w.value")
 
 
+def writes_that_matter(writes: DataFrame) -> DataFrame:
+    """``writes`` without those that no later or late write can bring back to bear.
+
+    A column's value and the time of its latest change follow from the last
+    write of another value than the current one, and from all writes after it.
+    """
+    column = ["submission_id", "column"]
+    typed = typed_text_by_name(F.col("column"), F.col("value"))
+    last_of_value = writes.groupBy(*column, typed.alias("_typed")).agg(F.max(F.struct("ts", "seq")).alias("_other"))
+    newest_first = Window.partitionBy(*column).orderBy(F.desc("_other"))
+    other = last_of_value.withColumn("_no", F.row_number().over(newest_first)).where("_no = 2").select(*column, "_other")
+    before = [writes[c] == other[c] for c in column] + [F.struct(writes["ts"], writes["seq"]) < other["_other"]]
+    return writes.join(other, before, "left_anti")
+
+
 def merge_applications(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The upserted table with bookkeeping columns.
 

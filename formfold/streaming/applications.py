@@ -4,12 +4,14 @@ accept requests.
 Both inputs are read as one file stream (posts and request bodies tagged and
 unioned), processed in micro-batches with ``foreachBatch``:
 
-* posts become patches (the batch jobs' code) and are appended to a patch
-  log; request bodies are parsed and appended to a request log; every seq
-  seen is recorded, so a redelivered row is quarantined, not applied twice;
-* the keys touched by the batch are recomputed from the base table and the
-  whole logged history of those keys, so payload, status and audit times do
-  not depend on batch boundaries or arrival order;
+* posts become patches (the batch jobs' code); request bodies are parsed and
+  appended to a request log; the ``seq`` numbers seen are kept as ranges, so a
+  redelivered row is quarantined, not applied twice;
+* the keys touched by the batch are merged from the base table, the batch's
+  own writes and the earlier writes that still matter. These are kept by key,
+  in buckets, and only the buckets of touched keys are read and written. So
+  payload, status and audit times do not depend on batch boundaries or arrival
+  order, and no patch is read again;
 * ids of new keys are re-ranked over a registry of new keys (one row per
   key), so they follow first-patch order even when posts arrive late;
 * the result is written as a new complete snapshot folder per batch id.
@@ -27,8 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from formfold.functions.times import utc_wall
 from formfold.operators.accept import accept_applications, first_accepts
-from formfold.operators.merge import insert_ranks, max_application_id, merge_rows
+from formfold.operators.intervals import RANGES_DDL, not_in_ranges, with_numbers
+from formfold.operators.merge import insert_ranks, max_application_id, merge_writes, writes_that_matter
+from formfold.operators.patches import explode_patches
 from formfold.plans.intake import prepare_intake
 from formfold.schema import (
     ACCEPT_BODIES_DDL,
@@ -37,10 +42,13 @@ from formfold.schema import (
     FORM_POSTS_DDL,
 )
 from formfold.sources.accept_requests import read_accept_requests
+from formfold.sources.buckets import BucketedTable
 from formfold.sources.form_posts import known_form
-from formfold.sources.storage import exists, latest_snapshot, list_dir, snapshot_name, write_snapshot
+from formfold.sources.storage import exists, latest_snapshot, list_dir, materialize, snapshot_name, write_snapshot
 from formfold.sources.tables import stream_source_path
 
+WRITES_DDL = "submission_id string, seq bigint, ts timestamp, column string, value string"
+
 
 def tagged_stream(spark: SparkSession, posts_path: str, bodies_path: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,6 +86,7 @@ class ApplicationStream:
         self.out_dir = out_dir
         self.base_url = base_url
         self.base_max_id = max_application_id(base_apps)
+        self.writes = BucketedTable(spark, os.path.join(out_dir, "writes"), "submission_id", WRITES_DDL)
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.out_dir, *parts)
@@ -96,9 +105,9 @@ class ApplicationStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch = batch.persist()
-        seen_before = self._read_log("seen", batch_id - 1, "seq bigint, kind string")
+        seen_before = self._read_log_latest("seen", batch_id - 1, RANGES_DDL)
         copies = batch.groupBy("kind", "seq").agg(F.count(F.lit(1)).alias("n"))
-        fresh_seqs = copies.join(seen_before, ["kind", "seq"], "left_anti").select("kind", "seq")
+        fresh_seqs = materialize(not_in_ranges(copies, seen_before).select("kind", "seq"), "fresh-numbers")
 
         posts = batch.where(F.col("kind") == "post").join(fresh_seqs, ["kind", "seq"], "left_semi").select("post.*")
         bodies = batch.where(F.col("kind") == "accept").join(fresh_seqs, ["kind", "seq"], "left_semi").select(
@@ -108,7 +117,7 @@ class ApplicationStream:
         intake.patches.write.mode("overwrite").parquet(self._log("patches", batch_id))
         requests = read_accept_requests(bodies)
         requests.write.mode("overwrite").parquet(self._log("requests", batch_id))
-        fresh_seqs.write.mode("overwrite").parquet(self._log("seen", batch_id))
+        write_snapshot(with_numbers(seen_before, fresh_seqs), self.path("seen"), batch_id)
 
         # Quarantine, one row per post or request of the batch: those that write
         # nothing with their reason, then those that only came again.
@@ -139,13 +148,17 @@ class ApplicationStream:
             )
             .distinct()
         )
-        all_patches = self._read_log("patches", batch_id, "seq bigint, ts timestamp, submission_id string, "
-                                     "form_name string, patch map<string,string>")
         all_requests = self._read_log("requests", batch_id, "seq bigint, ts timestamp, status_code int, "
                                       "message string, keys array<string>")
-        history = all_patches.join(touched, "submission_id", "left_semi").dropDuplicates(["seq"])
+        touched = materialize(touched, "touched-keys")
         base_touched = self.base_apps.join(touched, "submission_id", "left_semi")
-        rows = merge_rows(base_touched, history)
+        buckets = self.writes.touched_by(touched)
+        earlier = self.writes.read(batch_id, buckets)
+        writes = explode_patches(new_patches).unionByName(earlier.join(touched, "submission_id", "left_semi"))
+        writes = materialize(writes, "writes")
+        rows = merge_writes(base_touched, writes)
+        others = earlier.join(touched, "submission_id", "left_anti")
+        self.writes.write(writes_that_matter(writes).unionByName(others), buckets, batch_id)
 
         # Registry of keys created by the stream, with their first patch.
         keys_path = self.path("new_keys", snapshot_name(batch_id))
@@ -158,8 +171,12 @@ class ApplicationStream:
             .select("submission_id", "f._first_ts", "f._first_seq")
         )
         new_keys.write.mode("overwrite").parquet(keys_path)
-        ranks = insert_ranks(spark.read.parquet(keys_path))
+        new_keys = spark.read.parquet(keys_path)
+        ranks = insert_ranks(new_keys)
 
+        # A new key's first patch may be one that no longer matters otherwise.
+        created = F.when(F.col("_existed"), F.col("created_at")).otherwise(utc_wall(F.col("_first_ts")))
+        rows = rows.drop("_first_ts", "_first_seq").join(new_keys, "submission_id", "left").withColumn("created_at", created)
         firsts = first_accepts(rows, all_requests)
         recomputed = accept_applications(rows, firsts).select(*APPLICATION_NAMES)
         previous = self._read_log_latest("applications", batch_id - 1, None)

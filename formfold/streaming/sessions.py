@@ -4,21 +4,21 @@ A post may arrive any time after it was sent, and can move every later
 session of its browser. So each micro-batch takes the browsers it has posts
 of and works out anew, by the batch rule, their sessions from the last one
 that began before the earliest new post. Sessions before it stay as they are.
-Every batch writes the posts it (re)assigned; the latest assignment of a post
-stands, and equals the batch rule at any time. No post is too late.
+Assignments are kept in buckets by browser, and a batch reads and writes only
+the buckets of its own browsers. The result equals the batch rule at any time;
+no post is too late.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formfold.operators.sessions import sessionize
 from formfold.schema import FORM_POSTS_DDL, FORMS, SESSION_HOURS
-from formfold.sources.storage import complete_snapshots, materialize
+from formfold.sources.buckets import BucketedTable
+from formfold.sources.storage import materialize
 from formfold.sources.tables import stream_source_path
 
 ASSIGNED_DDL = (
@@ -34,14 +34,9 @@ def session_events(posts: DataFrame) -> DataFrame:
     ).select("seq", "ts", "browser_id")
 
 
-def latest_assignments(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    """The latest assignment per ``seq`` of the batches written so far (those below ``before``)."""
-    if not complete_snapshots(spark, out_dir):
-        return spark.createDataFrame([], ASSIGNED_DDL)
-    written = spark.read.schema(f"{ASSIGNED_DDL}, batch bigint").parquet(out_dir)
-    if before is not None:
-        written = written.where(F.col("batch") < before)
-    return written.groupBy("seq").agg(F.max_by(F.struct("*"), "batch").alias("r")).select("r.*").drop("batch")
+def assignments(spark: SparkSession, out_dir: str) -> BucketedTable:
+    """The session of every post so far, in buckets by browser; posts without one are spread by their number."""
+    return BucketedTable(spark, out_dir, "coalesce(browser_id, cast(seq AS string))", ASSIGNED_DDL)
 
 
 def reassign(events: DataFrame, assigned: DataFrame, hours: int = SESSION_HOURS) -> DataFrame:
@@ -78,26 +73,29 @@ def reassign(events: DataFrame, assigned: DataFrame, hours: int = SESSION_HOURS)
 
 
 def resolved_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every post's session and its key, by the latest assignments."""
+    """Every post's session and its key."""
     key = F.sha2(F.concat_ws("/", F.lit("formfold/session"), F.coalesce("browser_id", F.lit("")),
                              F.col("session_start_seq").cast("string")), 256)
-    return latest_assignments(spark, out_dir).select(
+    return assignments(spark, out_dir).read(before=1 << 39).select(
         "seq", "browser_id", "session_no", "session_start", key.alias("session_key")
     )
 
 
 def sessionize_stream(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the session stream over form-post files, writing each batch's
-    assignments under ``out_dir/batch=...`` (replaced if the batch is retried)."""
+    """Start the session stream over form-post files, keeping the assignments under ``out_dir``."""
     reader = spark.readStream.schema(FORM_POSTS_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = session_events(reader.parquet(stream_source_path(posts_path)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        assigned = latest_assignments(batch.sparkSession, out_dir, before=batch_id)
-        reassign(batch, assigned).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id:012d}"))
+        table = assignments(batch.sparkSession, out_dir)
+        touched = table.touched_by(batch)
+        assigned = table.read(batch_id, touched)
+        changed = materialize(reassign(batch, assigned), "assignments")
+        kept = assigned.join(changed.select("seq"), "seq", "left_anti")
+        table.write(kept.unionByName(changed), touched, batch_id)
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
