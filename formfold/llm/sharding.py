@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formfold.operators.ranking import dense_positions
 from formfold.sources.storage import materialize
 
 PROBES = 15  # trial keys for each open border and round
@@ -70,35 +71,23 @@ def find_borders(keys: DataFrame, total: tuple[int, int], parts: int, tolerance:
     return [done[i] for i in range(len(targets))]
 
 
-def shard_by_bytes(
-    documents: DataFrame, shards: int, tolerance: float = 0.001, slice_bytes: int = 32 << 20
-) -> DataFrame:
+def shard_by_bytes(documents: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
     """Adds ``shard`` and ``slot`` (from 0 without gaps in each shard) to ``documents``, whose own columns of these names go.
 
     Shards have near equal sizes, where a row counts the UTF-8 bytes of
-    ``text`` (null: none) plus 1. Within a shard the rows move in slices of
-    about ``slice_bytes``, so no task holds a whole shard. Rows that are equal
-    in doc_id and text stay together; tables with fewer rows than shards leave
-    some shards empty.
+    ``text`` (null: none) plus 1. Only the borders between shards are searched
+    for. The rows then move once, into as many ranges of keys as Spark has shuffle
+    partitions, and are numbered across these. Tables with fewer rows than
+    shards leave some shards empty.
     """
     key = text_key(F.col("text"), F.col("doc_id"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     keys = materialize(documents.select(key.alias("key"), size.alias("size")), "shard-keys")
     total = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    slices = max(1, -(-total[0] // (shards * slice_bytes)))
-    borders = find_borders(keys, tuple(total), shards * slices, tolerance) if total[1] else []
-    starts = np.array([0, *(n for _, n in borders)], np.int64)
-    plan = documents.sparkSession.sparkContext.broadcast((np.array([k for k, _ in borders], np.int64), starts))
-
-    @F.pandas_udf("slice int, shard int, before long")
-    def deal(keys: pd.Series) -> pd.DataFrame:
-        border, rows_before = plan.value
-        part = np.searchsorted(border, keys.to_numpy(), side="right")
-        shard = part // slices
-        return pd.DataFrame({"slice": part, "shard": shard, "before": rows_before[part] - rows_before[shard * slices]})
-
-    dealt = documents.select(F.struct("*").alias("_row"), key.alias("_key")).withColumn("_at", deal("_key"))
-    order = Window.partitionBy("_at.slice").orderBy("_key", "_row.doc_id")
-    dealt = dealt.withColumn("_slot", F.col("_at.before") + F.row_number().over(order) - 1)
+    borders = find_borders(keys, tuple(total), shards, tolerance) if total[1] else []
+    passed = F.filter(F.array(*(F.lit(k) for k, _ in borders)).cast("array<long>"), lambda border: border <= F.col("_key"))
+    starts = F.array(*(F.lit(n).cast("long") for n in (0, *(rows for _, rows in borders))))
+    placed = dense_positions(documents.select(F.struct("*").alias("_row"), key.alias("_key")), ["_key", "_row.doc_id"], "_position")
+    placed = placed.withColumn("_shard", F.size(passed))
     kept = [F.col("_row")[c].alias(c) for c in documents.columns if c not in ("shard", "slot")]
-    return dealt.select(*kept, F.col("_at.shard").alias("shard"), F.col("_slot").alias("slot"))
+    return placed.select(*kept, F.col("_shard").alias("shard"), (F.col("_position") - 1 - starts[F.col("_shard")]).alias("slot"))

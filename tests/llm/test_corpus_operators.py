@@ -161,7 +161,7 @@ def test_fingerprints_match_plain_counting():
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rng = random.Random(6)
     texts = [*ODD_TEXTS[:7], *["hot text " * 9] * 900, *(words(rng, rng.randint(1, 60)) for _ in range(1800))]
-    rows = sharding.shard_by_bytes(documents(spark, texts).withColumn("slot", F.lit("own")), shards=8, slice_bytes=5000).collect()
+    rows = sharding.shard_by_bytes(documents(spark, texts).withColumn("slot", F.lit("own")), shards=8).collect()
     assert len(rows) == len(texts)
     size, slots = Counter(), defaultdict(list)
     for r in rows:
@@ -173,6 +173,18 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert sharding.shard_by_bytes(documents(spark, []), shards=8).count() == 0
 
 
+def test_document_shards_job(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    texts = {r.doc_id: (r.text or "").encode() for r in read_table(spark, folder, "documents").collect()}
+    rows = jobs.document_shards(spark, folder).collect()
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in rows} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r.shard].append(r.slot)
+    assert sorted(slots) == list(range(8))
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 KEY = "AKIA" + "Q7" * 10  # made up
 SECRET_TEXTS = [
     *ODD_TEXTS[:5],
