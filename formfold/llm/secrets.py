@@ -123,7 +123,8 @@ def secrets_by_path(versions: DataFrame, findings: DataFrame, rules: tuple[Rule,
     """
     spans = findings_by_blob(findings, rules).withColumnRenamed("blob_id", "_blob_id")
     # Copies of one text may be a large share of all rows: each part of them meets a copy of its findings.
-    copies = spans.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    # The findings grow with the texts, so they are never broadcast.
+    copies = spans.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).hint("merge")
     rows = versions.drop("spans").withColumns({"_blob_id": blob_id(F.col("text")), "_part": F.spark_partition_id() % PARTS})
     joined = rows.join(copies, ["_blob_id", "_part"], "left").drop("_blob_id", "_part")
     empty = F.array().cast(spans.schema["spans"].dataType)
