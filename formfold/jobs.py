@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
 from formfold.operators import accept as acc
 from formfold.operators import cleanse, steps
+from formfold.operators.addresses import verify_addresses as _verify_addresses
+from formfold.operators.applicants import recover_applicants
+from formfold.operators.demand import funding_demand as _funding_demand
 from formfold.operators.dimensions import industry_taxonomy as _taxonomy
 from formfold.operators.dimensions import match_industries as _match
 from formfold.operators.drop_off import step_drop_off as _step_drop_off
@@ -27,6 +30,7 @@ from formfold.operators.history import application_history as _history
 from formfold.operators.history import edits_after_acceptance as _edits
 from formfold.operators.identity import clean_keys as _clean_keys
 from formfold.operators.identity import resolve_submission_ids as _resolve
+from formfold.operators.leads import score_leads as _score_leads
 from formfold.operators.merge import (
     classify_patches as _classify,
 )
@@ -47,6 +51,8 @@ from formfold.operators.orphans import orphaned_files as _orphans
 from formfold.operators.patches import fold_patches as _fold
 from formfold.operators.projection import project_form_fields as _project
 from formfold.operators.projection import route_submissions as _route
+from formfold.operators.queue_changes import pending_changes as _pending_changes
+from formfold.operators.queue_changes import write_by_day
 from formfold.operators.sessions import sessionize
 from formfold.operators.signatures import extract_signatures as _extract_signatures
 from formfold.operators.uploads import attach_upload_urls as _attach
@@ -310,6 +316,12 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.accept_applications(merged, firsts)
 
 
+def _accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after all posts and accepts, for jobs that need no ids of new applications."""
+    rows = _merged_rows(spark, tables_dir)
+    return acc.accept_applications(rows, acc.first_accepts(rows, _requests(spark, tables_dir)))
+
+
 def audit_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each application was created and last changed, accepts included."""
     return _accepted(spark, tables_dir).select("submission_id", "created_at", "updated_at")
@@ -366,6 +378,18 @@ def duplicate_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _duplicates(_upsert(_merged(spark, tables_dir)))
 
 
+def recover_overwritten_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's own answers, where several people wrote into one application."""
+    intake = _intake(spark, tables_dir)
+    patches = intake.patches.join(intake.submissions.select("seq", "browser_id"), "seq")
+    return recover_applicants(Tables(spark, tables_dir).applications, patches)
+
+
+def funding_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications, acceptances and typical deposits by month, industry and state, with all subtotals."""
+    return _funding_demand(_accepted_rows(spark, tables_dir))
+
+
 def orphaned_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored documents and signatures that no application refers to after all posts."""
     t = Tables(spark, tables_dir)
@@ -423,6 +447,12 @@ def pending_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.pending_applications(_accepted(spark, tables_dir)).select(*APPLICATION_NAMES)
 
 
+def _latest(activity: DataFrame) -> Column:
+    """The latest ``ts`` as UTC wall time; one number through the driver."""
+    latest_us = activity.agg(F.max(F.unix_micros("ts"))).first()[0]
+    return utc_wall(F.timestamp_micros(F.lit(latest_us).cast("bigint")))
+
+
 # Pending rows idle this long are due for a follow-up.
 STALE_AFTER_HOURS = 7 * 24
 
@@ -433,12 +463,22 @@ def stale_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs. The as-of time comes from the data, never the clock, so reruns
     agree; it is one number through the driver."""
     t = Tables(spark, tables_dir)
-    activity = t.form_posts.select("ts").unionByName(t.accept_bodies.select("ts"))
-    latest_us = activity.agg(F.max(F.unix_micros("ts"))).first()[0]
-    as_of = utc_wall(F.timestamp_micros(F.lit(latest_us)))
+    as_of = _latest(t.form_posts.select("ts").unionByName(t.accept_bodies.select("ts")))
     return acc.stale_pending(_accepted(spark, tables_dir), as_of, STALE_AFTER_HOURS)
 
 
+def score_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each unfinished pending application is to be finished, so that sales can call the best first."""
+    return _score_leads(_accepted_rows(spark, tables_dir), _latest(Tables(spark, tables_dir).form_posts))
+
+
+def pending_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in the queue of pending applications on each day, written with one folder per day."""
+    apps = Tables(spark, tables_dir).applications
+    changes = _pending_changes(apps, _staged_patches(spark, tables_dir), _requests(spark, tables_dir))
+    return write_by_day(changes, os.path.join(new_run_dir(spark, "pending_changes"), "changes"))
+
+
 def review_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, how many applications came in, were accepted and were still
     waiting, to plan the back office's work."""
@@ -499,6 +539,11 @@ def extract_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse.extract_addresses(Tables(spark, tables_dir).place_lookups)
 
 
+def verify_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each business and owner address was picked from the address lookup, edited afterwards or typed."""
+    return _verify_addresses(_intake(spark, tables_dir).patches, Tables(spark, tables_dir).place_lookups)
+
+
 def audit_conditional_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which conditional business fields apply to each application, and which hold a value."""
     return cleanse.audit_conditional_fields(Tables(spark, tables_dir).applications)

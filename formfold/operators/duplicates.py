@@ -6,29 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formfold.functions.masks import ssn_valid
+from formfold.functions.text import digits_of_length, plain_text
 from formfold.operators.components import connected_components
 from formfold.operators.hot_keys import join_each_key
 from formfold.sources.storage import materialize
 
 
-def plain_text(c: Column) -> Column:
-    """Lower case, trimmed, each run of white space as one space; NULL if nothing is left."""
-    return F.nullif(F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " ")), F.lit(""))
-
-
-def _digits(column: str, n: int) -> Column:
-    digits = F.regexp_replace(column, "[^0-9]", "")
-    return F.when(F.length(digits) == n, digits)
-
-
 def identities() -> dict[str, Column]:
     """What tells an applicant, by kind, as comparable text; NULL where it is missing or incomplete."""
-    ssn = _digits("owner_ssn", 9)
+    ssn = digits_of_length(F.col("owner_ssn"), 9)
     name = [plain_text(F.col(f"basic_{part}")) for part in ("first_name", "last_name", "business_name")]
     return {
         "ssn": F.when(ssn_valid(ssn), ssn),
-        "ein": _digits("business_ein", 9),
-        "phone": _digits("basic_phone_number", 10),
+        "ein": digits_of_length(F.col("business_ein"), 9),
+        "phone": digits_of_length(F.col("basic_phone_number"), 10),
         "email": plain_text(F.col("basic_email")),
         "name": F.concat(name[0], F.lit("\n"), name[1], F.lit("\n"), name[2]),
     }
