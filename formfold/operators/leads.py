@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from formfold.functions.text import trimmed
 from formfold.operators.accept import pending_applications
+from formfold.sources.storage import materialize
 
 ANSWERS = (
     "basic_purpose_of_funding",
@@ -38,7 +39,7 @@ def score_leads(apps: DataFrame, as_of: Column) -> DataFrame:
     finished = F.coalesce(F.col("voided_check") != "", F.lit(False)).cast("double")
     rows = apps.select("submission_id", "status", "created_at", answers.alias("answers"), finished.alias("finished"))
     old = rows.where(F.col("created_at") <= as_of - F.make_dt_interval(F.lit(MIN_AGE_DAYS)))
-    counted = old.groupBy("answers", "finished").agg(F.count("*").cast("double").alias("n"))
+    counted = materialize(old.groupBy("answers", "finished").agg(F.count("*").cast("double").alias("n")), "answers")
     leads = pending_applications(rows).where("finished = 0")
 
     outcomes = [r.finished for r in counted.select("finished").distinct().collect()]
