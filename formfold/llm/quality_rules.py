@@ -24,7 +24,6 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_RATIO = -0.3
-MAX_TRUSTED_ROWS = 20_000
 FACTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -70,15 +69,13 @@ def breaks_rules(found: Column) -> Column:
     return (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
 
 
-def learn_ratios(documents: DataFrame, trusted_ids: DataFrame, max_trusted: int = MAX_TRUSTED_ROWS) -> np.ndarray:
+def learn_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each n-gram between trusted documents and all of them.
 
-    The corpus is counted over every row of ``documents`` (doc_id, text). The
-    trusted side is fitted on at most ``max_trusted`` documents with a doc_id
-    in ``trusted_ids``, chosen by a hash of it, so no text has to move.
+    Both sides are counted over every row of ``documents`` (doc_id, text); trusted
+    are those with a doc_id in ``trusted_ids``.
     """
-    trusted = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    trusted = F.broadcast(trusted.withColumn("key", F.lit(1)))  # bounded by max_trusted
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("key", F.lit(1))
     marked = documents.select("doc_id", "text").join(trusted, "doc_id", "left").withColumn("key", F.coalesce("key", F.lit(0)))
     other, target = count_grams(marked, 2)
     return log_shares(target) - log_shares(other + target)

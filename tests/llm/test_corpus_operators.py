@@ -356,6 +356,11 @@ def test_likelihood_ratio_matches_plain_counts(spark):
         assert r.r == pytest.approx(np.mean(each) if each else 0)
 
 
+def test_likelihood_ratio_counts_every_trusted_document(spark):
+    texts = spark.range(20_500).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert not quality_rules.learn_ratios(texts, texts).any()  # where all are trusted, no n-gram is likelier
+
+
 def test_quality_rule_facts_and_verdicts(spark, data_root):
     text = "a b c d e f\na b c d e f\n\n  \n x*y <b> a b c d e f"
     assert quality_rules.facts(text) == (20, 24, 3, 1, 18)
