@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
-from formfold.operators.patches import explode_patches
+from formfold.operators.patches import as_patches, explode_patches
 from formfold.operators.ranking import dense_positions
 from formfold.sources.storage import materialize
 from formfold.schema import (
@@ -55,6 +55,11 @@ def typed_text_by_name(column: Column, v: Column) -> Column:
     )
 
 
+def _by_key_and_hour(rows: DataFrame) -> DataFrame:
+    """``rows`` (with submission_id and ts) with their ``_hour``, those of one key and hour in one partition."""
+    return rows.withColumn("_hour", F.date_trunc("hour", "ts")).repartition("submission_id", "_hour")
+
+
 def _per_column(writes: DataFrame) -> DataFrame:
     """Per (key, column): last write, first write and ``changed_later``, the
     time of the latest write after the first that changed the stored value.
@@ -64,11 +69,13 @@ def _per_column(writes: DataFrame) -> DataFrame:
     The hours of a column then follow one another, and where one starts with
     another value than the hour before it ended with, that is a change too.
     So a key with a large share of all writes is spread over tasks by the
-    hour, and the second step sees one row per hour.
+    hour, and the second step sees one row per key and hour, which holds the
+    sums of all columns. ``writes`` with an ``_hour`` are taken as spread already.
     """
     column = ["submission_id", "column"]
-    hour = F.date_trunc("hour", "ts")
-    long = writes.withColumn("typed", typed_text_by_name(F.col("column"), F.col("value"))).withColumn("_hour", hour)
+    if "_hour" not in writes.columns:
+        writes = _by_key_and_hour(writes)
+    long = writes.withColumn("typed", typed_text_by_name(F.col("column"), F.col("value")))
     in_hour = Window.partitionBy(*column, "_hour").orderBy("ts", "seq")
     before = F.lag(F.struct("typed")).over(in_hour)
     hours = (
@@ -80,8 +87,14 @@ def _per_column(writes: DataFrame) -> DataFrame:
             F.max(F.when(_differs("_before", F.col("typed")), F.col("ts"))).alias("_change"),
         )
     )
+    # Most columns are written once an hour; their first write is their last one.
+    only = (F.col("first.ts") == F.col("last.ts")) & F.col("first.seq").eqNullSafe(F.col("last.seq"))
+    sums = F.struct("column", "last", F.when(~only, F.col("first")).alias("first"), "_change")
+    packed = hours.groupBy("submission_id", "_hour").agg(F.collect_list(sums).alias("_sums")).repartition("submission_id")
     final = typed_text_by_name(F.col("column"), F.col("last.value"))
-    ended = F.lag(F.struct(final.alias("typed"))).over(Window.partitionBy(*column).orderBy("_hour"))
+    hours = packed.select("submission_id", "_hour", F.inline("_sums")).withColumn("_final", final)
+    hours = hours.withColumn("first", F.coalesce("first", F.struct("last.ts", "last.seq", F.col("_final").alias("typed"))))
+    ended = F.lag(F.struct(F.col("_final").alias("typed"))).over(Window.partitionBy(*column).orderBy("_hour"))
     at_start = F.when(_differs("_ended", F.col("first.typed")), F.col("first.ts"))
     return (
         hours.withColumn("_ended", ended)
@@ -155,10 +168,11 @@ def merge_rows(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None =
     ``earlier`` holds the last writes of earlier runs (see ``last_writes``):
     a patch that arrives late then leaves newer values alone.
     """
-    writes = explode_patches(patches)
+    rows = patches.select("submission_id", "seq", "ts", "patch")
     if earlier is not None:
-        writes = writes.unionByName(earlier.join(patches.select("submission_id").distinct(), "submission_id", "left_semi"))
-    return merge_writes(apps, writes)
+        kept = earlier.join(patches.select("submission_id").distinct(), "submission_id", "left_semi")
+        rows = rows.unionByName(as_patches(kept))
+    return merge_writes(apps, explode_patches(_by_key_and_hour(rows), "_hour"))
 
 
 def merge_writes(apps: DataFrame, writes: DataFrame) -> DataFrame:

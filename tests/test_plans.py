@@ -70,3 +70,8 @@ def test_intake_branches_share_one_posts_shuffle(spark, folder):
     patches._jdf.collectAsList()
     plan = plan_of(patches)
     assert "ReusedExchange" in plan
+
+
+def test_intake_branches_filter_posts_alike(spark, folder):
+    scans = [line for line in plan_of(jobs.build_patches(spark, folder)).splitlines() if "post_form_fields" in line and "FileScan" in line]
+    assert len({re.search(r"PushedFilters: \[.*?\)\]", scan).group() for scan in scans}) == 1
