@@ -8,9 +8,11 @@ import re
 import pytest
 
 from formfold import jobs
+from formfold.operators.history import application_history
 from formfold.operators.merge import _per_column
 from formfold.operators.patches import explode_patches
 from formfold.sources.storage import materialize
+from formfold.sources.tables import read_table
 from tests.conftest import table_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -75,3 +77,9 @@ def test_intake_branches_share_one_posts_shuffle(spark, folder):
 def test_intake_branches_filter_posts_alike(spark, folder):
     scans = [line for line in plan_of(jobs.build_patches(spark, folder)).splitlines() if "post_form_fields" in line and "FileScan" in line]
     assert len({re.search(r"PushedFilters: \[.*?\)\]", scan).group() for scan in scans}) == 1
+
+
+def test_history_shuffles_no_single_values(spark, folder):
+    patches = materialize(jobs.build_patches(spark, folder))
+    plan = plan_of(application_history(read_table(spark, folder, "applications"), patches))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\bcolumn#", plan)
