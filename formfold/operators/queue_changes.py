@@ -30,15 +30,20 @@ def _time_in_queue(apps: DataFrame, patches: DataFrame, requests: DataFrame) ->
 def _changed_values(apps: DataFrame, patches: DataFrame) -> DataFrame:
     """``(submission_id, day, values)`` for each day on which an application was written to:
     the columns whose stored value at the end of the day differs from the evening before."""
-    last = explode_patches(patches).groupBy(*COLUMN, utc_day("ts").alias("day")).agg(F.max(F.struct("ts", "seq", "value")).alias("w"))
+    by_day = patches.withColumn("day", utc_day("ts")).repartition("submission_id", "day")
+    last = explode_patches(by_day, "day").groupBy(*COLUMN, "day").agg(F.max(F.struct("ts", "seq", "value")).alias("w"))
     written = last.select(*COLUMN, "day", typed_text_by_name(F.col("column"), F.col("w.value")).alias("value"))
     touched = apps.join(patches.select("submission_id").distinct(), "submission_id", "left_semi")
     given = stored_values(touched).withColumn("day", F.lit(None).cast("date"))
+    packed = [
+        rows.groupBy("submission_id", "day").agg(F.collect_list(F.struct("column", "value")).alias("values"))
+        for rows in (written, given)
+    ]
+    days = packed[0].unionByName(packed[1]).repartition("submission_id").select("submission_id", "day", F.inline("values"))
     before = F.lag("value").over(Window.partitionBy(*COLUMN).orderBy("day"))
     changed = F.when(~F.col("_before").eqNullSafe(F.col("value")), F.struct("column", "value"))
     return (
-        written.unionByName(given)
-        .withColumn("_before", before)
+        days.withColumn("_before", before)
         .where("day IS NOT NULL")
         .groupBy("submission_id", "day")
         .agg(F.map_from_entries(F.collect_list(changed)).alias("values"))

@@ -11,6 +11,7 @@ from formfold import jobs
 from formfold.operators.history import application_history
 from formfold.operators.merge import _per_column
 from formfold.operators.patches import explode_patches
+from formfold.operators.queue_changes import _changed_values
 from formfold.sources.storage import materialize
 from formfold.sources.tables import read_table
 from tests.conftest import table_dir
@@ -79,7 +80,8 @@ def test_intake_branches_filter_posts_alike(spark, folder):
     assert len({re.search(r"PushedFilters: \[.*?\)\]", scan).group() for scan in scans}) == 1
 
 
-def test_history_shuffles_no_single_values(spark, folder):
+@pytest.mark.parametrize("job", [application_history, _changed_values])
+def test_no_single_values_are_shuffled(spark, folder, job):
     patches = materialize(jobs.build_patches(spark, folder))
-    plan = plan_of(application_history(read_table(spark, folder, "applications"), patches))
+    plan = plan_of(job(read_table(spark, folder, "applications"), patches))
     assert not re.search(r"Exchange hashpartitioning\([^)]*\bcolumn#", plan)
