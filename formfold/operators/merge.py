@@ -6,8 +6,8 @@ each column, when a write last changed the row (for ``updated_at``), the
 first patch of each key (for ``created_at``, insert order and new ids) and
 the type and length violations. Values are folded as text first and cast
 second, so '' and bad text still overwrite older values before they turn
-NULL. No step sorts or buffers all writes of one key in one task; those of one
-column and hour are sorted together.
+NULL. No step sorts or buffers all writes of a key with very many of them in one
+task; there, those of one column and hour are sorted together.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from formfold.schema import (
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 DECIMAL_TYPE = "decimal(12,2)"
+MANY_PATCHES = 10_000  # a key with more is merged by many tasks
 
 
 def strict_date(v: Column) -> Column:
@@ -107,6 +108,24 @@ def _per_column(writes: DataFrame) -> DataFrame:
     )
 
 
+def _per_column_in_place(patches: DataFrame) -> DataFrame:
+    """The rows of ``_per_column`` for ``patches`` of keys with few of them: all
+    patches of a key meet in one task, so they are shuffled once, whole."""
+    column = ["submission_id", "column"]
+    writes = explode_patches(patches.repartition("submission_id"))
+    typed = writes.withColumn("typed", typed_text_by_name(F.col("column"), F.col("value")))
+    before = F.lag(F.struct("typed")).over(Window.partitionBy(*column).orderBy("ts", "seq"))
+    return (
+        typed.withColumn("_before", before)
+        .groupBy(*column)
+        .agg(
+            F.max(F.struct("ts", "seq", "value")).alias("last"),
+            F.min(F.struct("ts", "seq", "typed")).alias("first"),
+            F.max(F.when(_differs("_before", F.col("typed")), F.col("ts"))).alias("changed_later"),
+        )
+    )
+
+
 def _differs(before: str, typed: Column) -> Column:
     """Whether there is a write before this one, with another stored value."""
     return F.col(before).isNotNull() & ~F.col(f"{before}.typed").eqNullSafe(typed)
@@ -164,27 +183,69 @@ def merge_rows(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None =
 
     Columns: the 56 application columns (``id`` NULL for new keys), then
     ``_existed`` (the key was in ``apps``), ``_first_ts``/``_first_seq``
-    (its first patch) and ``_violations``. ``status`` is never changed.
+    (its first patch), ``insert_rank`` (NULL) and ``_violations``. ``status`` is never changed.
     ``earlier`` holds the last writes of earlier runs (see ``last_writes``):
-    a patch that arrives late then leaves newer values alone.
+    a patch that arrives late then leaves newer values alone. Copies of a patch
+    change nothing. ``patches`` are
+    read several times, so they should be a table rather than a long plan.
     """
+    rows = _with_earlier(patches, earlier)
+    return _merge(apps, rows, _keys(rows))
+
+
+def _with_earlier(patches: DataFrame, earlier: DataFrame | None) -> DataFrame:
     rows = patches.select("submission_id", "seq", "ts", "patch")
-    if earlier is not None:
-        kept = earlier.join(patches.select("submission_id").distinct(), "submission_id", "left_semi")
-        rows = rows.unionByName(as_patches(kept))
-    return merge_writes(apps, explode_patches(_by_key_and_hour(rows), "_hour"))
+    if earlier is None:
+        return rows
+    kept = earlier.join(patches.select("submission_id").distinct(), "submission_id", "left_semi")
+    return rows.unionByName(as_patches(kept))
+
+
+def _keys(patches: DataFrame) -> DataFrame:
+    """One row per patched key: its first patch and ``n``, how many it has."""
+    first = F.min(F.struct("ts", "seq"))
+    keys = patches.where(F.size("patch") > 0).groupBy("submission_id").agg(first.alias("_first"), F.count("*").alias("n"))
+    return materialize(keys.select("submission_id", F.col("_first.ts").alias("_first_ts"), F.col("_first.seq").alias("_first_seq"), "n"), "patched-keys")
 
 
-def merge_writes(apps: DataFrame, writes: DataFrame) -> DataFrame:
-    """The rows of ``merge_rows`` for single ``writes`` (submission_id, seq, ts, column, value).
+def _merge(apps: DataFrame, patches: DataFrame, keys: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
+    """The merged rows, with the ids of ``new_ids`` (submission_id, new_id, insert_rank) for new keys.
+
+    Keys with more than ``MANY_PATCHES`` are merged apart from the others, spread over tasks by
+    the hour. They are few, so their names are broadcast.
+    """
+    if new_ids is None:
+        new_ids = keys.limit(0).select("submission_id", F.lit(None).cast("bigint").alias("new_id"), F.lit(None).cast("bigint").alias("insert_rank"))
+    large = keys.where(F.col("n") > MANY_PATCHES).select("submission_id")
+    if large.isEmpty():
+        return materialize(_merged(apps, _per_key(_per_column_in_place(patches)), new_ids), "merged-rows")
+
+    def part(how: str) -> list[DataFrame]:
+        return [df.join(F.broadcast(large), "submission_id", how) for df in (apps, patches, new_ids)]
+
+    some_apps, some, some_ids = part("left_anti")
+    rows = _merged(some_apps, _per_key(_per_column_in_place(some)), some_ids)
+    some_apps, some, some_ids = part("left_semi")
+    writes = explode_patches(_by_key_and_hour(_without_copies(some)), "_hour")
+    return materialize(rows.unionByName(_merged(some_apps, _per_key(_per_column(writes)), some_ids)), "merged-rows")
+
+
+def _without_copies(patches: DataFrame) -> DataFrame:
+    """``patches`` without those of redelivered posts; copies go before the shuffle, however many there are."""
+    columns = F.map_keys("patch").alias("_columns")
+    once = patches.groupBy("submission_id", "seq", columns).agg(F.first(F.struct("ts", "patch")).alias("_patch"))
+    return once.select("submission_id", "seq", "_patch.*")
+
+
+def _merged(apps: DataFrame, per_key: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """``apps`` with the values of ``per_key`` written over them, and new rows.
 
     The per-column expressions are written as SQL text and parsed by Spark
     in one call each; built from Python column objects, the 51 columns take
     thousands of calls into the JVM and seconds of driver time per job.
     """
-    per_key = _per_key(_per_column(writes))
     existing = apps.withColumn("_existed", F.lit(True))
-    joined = existing.join(per_key, "submission_id", "full_outer").select(
+    joined = existing.join(per_key, "submission_id", "full_outer").join(new_ids, "submission_id", "left").select(
         "*", *[F.expr(f"try_element_at(_cols, '{c}')").alias(f"_c_{c}") for c in PAYLOAD_COLUMNS]
     )
 
@@ -200,7 +261,7 @@ def merge_writes(apps: DataFrame, writes: DataFrame) -> DataFrame:
     created = F.coalesce(F.col("created_at"), utc_wall(F.col("_first.ts")))
     updated = F.coalesce(F.greatest(F.col("updated_at"), utc_wall(changed_ts)), created)
 
-    out = [F.col("id"), F.col("submission_id")]
+    out = [F.when(F.col("_existed"), F.col("id")).otherwise(F.col("new_id")).alias("id"), F.col("submission_id")]
     out += [
         F.expr(f"CASE WHEN {patched[c]} THEN {_sql_typed(c, f'`_c_{c}`.v')} ELSE `{c}` END").alias(c)
         for c in PAYLOAD_COLUMNS
@@ -210,10 +271,10 @@ def merge_writes(apps: DataFrame, writes: DataFrame) -> DataFrame:
         F.coalesce(F.col("_existed"), F.lit(False)).alias("_existed"),
         F.col("_first.ts").alias("_first_ts"),
         F.col("_first.seq").alias("_first_seq"),
+        F.col("insert_rank"),
         F.expr(_sql_violations(patched, merged_text)).alias("_violations"),
     ]
-    rows = joined.select(*out)
-    return materialize(rows, "merged-rows")
+    return joined.select(*out)
 
 
 def insert_ranks(new_keys: DataFrame) -> DataFrame:
@@ -224,17 +285,6 @@ def insert_ranks(new_keys: DataFrame) -> DataFrame:
     )
 
 
-def with_new_ids(rows: DataFrame, max_id: int) -> DataFrame:
-    """Give new keys the id ``max_id + insert_rank``, ranked by first patch;
-    existing rows pass by untouched."""
-    existing = rows.where("_existed").withColumn("insert_rank", F.lit(None).cast("bigint"))
-    new = dense_positions(rows.where("NOT _existed"), ["_first_ts", "_first_seq"], "insert_rank")
-    new = new.withColumn("id", F.lit(max_id) + F.col("insert_rank"))
-    return existing.unionByName(new).select(
-        *APPLICATION_NAMES, "_existed", "_first_ts", "_first_seq", "insert_rank", "_violations"
-    )
-
-
 def max_application_id(apps: DataFrame) -> int:
     """Largest id of a table (0 when empty): one number through the driver."""
     return apps.agg(F.max("id")).first()[0] or 0
@@ -256,13 +306,15 @@ def writes_that_matter(writes: DataFrame) -> DataFrame:
     A column's value and the time of its latest change follow from the last
     write of another value than the current one, and from all writes after it.
     """
-    column = ["submission_id", "column"]
-    typed = typed_text_by_name(F.col("column"), F.col("value"))
-    last_of_value = writes.groupBy(*column, typed.alias("_typed")).agg(F.max(F.struct("ts", "seq")).alias("_other"))
-    newest_first = Window.partitionBy(*column).orderBy(F.desc("_other"))
-    other = last_of_value.withColumn("_no", F.row_number().over(newest_first)).where("_no = 2").select(*column, "_other")
-    before = [writes[c] == other[c] for c in column] + [F.struct(writes["ts"], writes["seq"]) < other["_other"]]
-    return writes.join(other, before, "left_anti")
+    writes = writes.withColumn("_typed", typed_text_by_name(F.col("column"), F.col("value")))
+    of_column = Window.partitionBy("submission_id", "column")
+    other = F.when(~F.col("_typed").eqNullSafe(F.col("_last._typed")), F.struct("ts", "seq"))
+    return (
+        writes.withColumn("_last", F.max(F.struct("ts", "seq", "_typed")).over(of_column))
+        .withColumn("_other", F.max(other).over(of_column))
+        .where(F.col("_other").isNull() | (F.struct("ts", "seq") >= F.col("_other")))
+        .drop("_typed", "_last", "_other")
+    )
 
 
 def merge_applications(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -272,8 +324,10 @@ def merge_applications(apps: DataFrame, patches: DataFrame, earlier: DataFrame |
     in ``(ts, seq)`` order; existing rows are never renumbered. ``earlier``
     holds the last writes of earlier runs over ``apps``, if there were any.
     """
-    rows = merge_rows(apps, patches, earlier)
-    return with_new_ids(rows, max_application_id(apps))
+    rows = _with_earlier(patches, earlier)
+    keys = _keys(rows)
+    ranks = insert_ranks(keys.join(apps, "submission_id", "left_anti"))
+    return _merge(apps, rows, keys, ranks.withColumn("new_id", F.lit(max_application_id(apps)) + F.col("insert_rank")))
 
 
 def upsert_applications(merged: DataFrame) -> DataFrame:

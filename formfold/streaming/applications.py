@@ -32,8 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 from formfold.functions.times import utc_wall
 from formfold.operators.accept import accept_applications, first_accepts
 from formfold.operators.intervals import RANGES_DDL, not_in_ranges, with_numbers
-from formfold.operators.merge import insert_ranks, max_application_id, merge_writes, writes_that_matter
-from formfold.operators.patches import explode_patches
+from formfold.operators.merge import insert_ranks, max_application_id, merge_rows, writes_that_matter
+from formfold.operators.patches import as_patches, explode_patches
 from formfold.plans.intake import prepare_intake
 from formfold.schema import (
     ACCEPT_BODIES_DDL,
@@ -113,15 +113,13 @@ class ApplicationStream:
         bodies = batch.where(F.col("kind") == "accept").join(fresh_seqs, ["kind", "seq"], "left_semi").select(
             "seq", "ts", "body"
         )
-        intake = prepare_intake(posts, self.temp_files, self.registry, self.base_url)
-        intake.patches.write.mode("overwrite").parquet(self._log("patches", batch_id))
+        new_patches = prepare_intake(posts, self.temp_files, self.registry, self.base_url, stage=True).patches
         requests = read_accept_requests(bodies)
         requests.write.mode("overwrite").parquet(self._log("requests", batch_id))
         write_snapshot(with_numbers(seen_before, fresh_seqs), self.path("seen"), batch_id)
 
         # Quarantine, one row per post or request of the batch: those that write
         # nothing with their reason, then those that only came again.
-        new_patches = spark.read.parquet(self._log("patches", batch_id))
         reason = F.when(known_form(), F.lit("empty_patch")).otherwise(F.lit("unknown_form"))
         empty_posts = (
             posts.groupBy("seq").agg(F.first("form_name").alias("form_name"))
@@ -154,9 +152,10 @@ class ApplicationStream:
         base_touched = self.base_apps.join(touched, "submission_id", "left_semi")
         buckets = self.writes.touched_by(touched)
         earlier = self.writes.read(batch_id, buckets)
-        writes = explode_patches(new_patches).unionByName(earlier.join(touched, "submission_id", "left_semi"))
-        writes = materialize(writes, "writes")
-        rows = merge_writes(base_touched, writes)
+        kept = materialize(earlier.join(touched, "submission_id", "left_semi"), "earlier-writes")
+        rows = merge_rows(base_touched, new_patches, kept)
+        # Patches are shuffled whole; their single writes then stay where they are.
+        writes = explode_patches(new_patches.select("submission_id", "seq", "ts", "patch").unionByName(as_patches(kept)).repartition("submission_id"))
         others = earlier.join(touched, "submission_id", "left_anti")
         self.writes.write(writes_that_matter(writes).unionByName(others), buckets, batch_id)
 

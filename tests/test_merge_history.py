@@ -15,6 +15,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from formfold.operators import merge
 from formfold.operators.merge import merge_applications
 from formfold.sources.applications import empty_applications
 
@@ -105,6 +106,13 @@ def test_random_histories_with_a_hot_key(spark):
         _check(spark, made_up_patches(seed, 120))
 
 
+def test_keys_with_many_patches_are_merged_alike(spark, monkeypatch):
+    """'hot' is over the limit, the other keys are not; some patches came twice."""
+    monkeypatch.setattr(merge, "MANY_PATCHES", 50)
+    patches = made_up_patches(4, 120)
+    _check(spark, patches + patches[::3])
+
+
 def test_last_value_wins_per_column(spark):
     patches = made_up_patches(7, 80)
     df = spark.createDataFrame(patches, PATCH_DDL)
