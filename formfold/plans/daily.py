@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
 from formfold.operators.merge import last_writes, merge_applications, upsert_applications
-from formfold.operators.patches import explode_patches
+from formfold.operators.patches import as_patches, explode_patches
 from formfold.plans.archive import add_to_archive
 from formfold.plans.intake import blob_rows, prepare_intake
 from formfold.schema import DEFAULT_BASE_URL
@@ -63,9 +63,11 @@ def run_log(posts: DataFrame, patches: DataFrame, apps: DataFrame, earlier: Data
     )
 
     column = ["submission_id", "column"]
-    written = _by_day(explode_patches(patches), days)
+    # Patches are shuffled whole; their single writes are then summed up where they are.
+    written = _by_day(patches.select("submission_id", "seq", "ts", "patch"), days)
     if earlier is not None:
-        written = written.unionByName(earlier.withColumn("run_date", F.lit(None).cast("date")))
+        written = written.unionByName(as_patches(earlier).withColumn("run_date", F.lit(None).cast("date")))
+    written = explode_patches(written.repartition("submission_id"), "run_date")
     latest = written.groupBy(*column, "run_date").agg(F.max(F.struct("ts", "seq")).alias("_latest"))
     days_before = Window.partitionBy(*column).orderBy(F.asc_nulls_first("run_date")).rowsBetween(Window.unboundedPreceding, -1)
     overtaken = (
@@ -101,7 +103,7 @@ def run_daily_intake(apps: DataFrame, posts: DataFrame, temp_files: DataFrame, r
     current = read_snapshot_before(spark, table_dir, batch_id)
     current = apps if current is None else current
     earlier = read_snapshot_before(spark, writes_dir, batch_id)
-    intake = prepare_intake(new, temp_files, registry, base_url, stage=True)
+    intake = prepare_intake(new, temp_files, registry, base_url, stage=True, copies=True)
     add_to_archive(blob_rows(intake, temp_files, base_url), os.path.join(out_dir, "archive"), batch_id)
     patches = intake.patches
     write_snapshot(upsert_applications(merge_applications(current, patches, earlier)), table_dir, batch_id)
