@@ -6,12 +6,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from formfold import jobs
+from formfold.operators.applicants import recover_applicants
 from formfold.operators.history import application_history
-from formfold.operators.merge import _per_column
+from formfold.operators.merge import _per_column, _per_column_in_place, writes_that_matter
 from formfold.operators.patches import explode_patches
 from formfold.operators.queue_changes import _changed_values
+from formfold.plans.daily import arrival_days, run_log
 from formfold.sources.storage import materialize
 from formfold.sources.tables import read_table
 from tests.conftest import table_dir
@@ -68,6 +71,22 @@ def test_merge_spreads_the_writes_of_a_key_by_hour(spark, folder):
     assert "_hour" not in shuffles[0]  # one row for each hour
 
 
+def test_single_writes_stay_with_their_patches(spark, folder):
+    patches = materialize(jobs.build_patches(spark, folder))
+    posts, apps = (read_table(spark, folder, name) for name in ("form_posts", "applications"))
+    browsers = posts.groupBy("seq").agg(F.first("browser_id").alias("browser_id"))
+    merge = plan_of(_per_column_in_place(patches))
+    assert len(re.findall(r"Exchange hashpartitioning\(", merge)) == 1
+    plans = [
+        merge,
+        plan_of(writes_that_matter(explode_patches(patches.repartition("submission_id")))),
+        plan_of(run_log(posts, patches, apps, None, arrival_days(posts))),
+        plan_of(recover_applicants(apps, patches.join(browsers, "seq"))),
+    ]
+    for plan in plans:
+        assert not re.search(r"Exchange hashpartitioning\([^)]*\bcolumn#", plan)
+
+
 def test_intake_branches_share_one_posts_shuffle(spark, folder):
     patches = jobs.build_patches(spark, folder)
     patches._jdf.collectAsList()
