@@ -153,9 +153,11 @@ class ApplicationStream:
         buckets = self.writes.touched_by(touched)
         earlier = self.writes.read(batch_id, buckets)
         kept = materialize(earlier.join(touched, "submission_id", "left_semi"), "earlier-writes")
-        rows = merge_rows(base_touched, new_patches, kept)
+        # Keys that only a request touches have no new patch, but need their earlier writes too.
+        patches = new_patches.select("submission_id", "seq", "ts", "patch").unionByName(as_patches(kept))
+        rows = merge_rows(base_touched, patches)
         # Patches are shuffled whole; their single writes then stay where they are.
-        writes = explode_patches(new_patches.select("submission_id", "seq", "ts", "patch").unionByName(as_patches(kept)).repartition("submission_id"))
+        writes = explode_patches(patches.repartition("submission_id"))
         others = earlier.join(touched, "submission_id", "left_anti")
         self.writes.write(writes_that_matter(writes).unionByName(others), buckets, batch_id)
 
