@@ -240,12 +240,15 @@ def _without_copies(patches: DataFrame) -> DataFrame:
 def _merged(apps: DataFrame, per_key: DataFrame, new_ids: DataFrame) -> DataFrame:
     """``apps`` with the values of ``per_key`` written over them, and new rows.
 
+    New ids are joined to the patched keys, which are in place for that. The rows of
+    the full join are not: they would all be shuffled again.
+
     The per-column expressions are written as SQL text and parsed by Spark
     in one call each; built from Python column objects, the 51 columns take
     thousands of calls into the JVM and seconds of driver time per job.
     """
     existing = apps.withColumn("_existed", F.lit(True))
-    joined = existing.join(per_key, "submission_id", "full_outer").join(new_ids, "submission_id", "left").select(
+    joined = existing.join(per_key.join(new_ids, "submission_id", "left"), "submission_id", "full_outer").select(
         "*", *[F.expr(f"try_element_at(_cols, '{c}')").alias(f"_c_{c}") for c in PAYLOAD_COLUMNS]
     )
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from formfold import jobs
+from formfold.operators import merge as merging
 from formfold.operators.applicants import recover_applicants
 from formfold.operators.history import application_history
-from formfold.operators.merge import _per_column, _per_column_in_place, writes_that_matter
+from formfold.operators.merge import _merged, _per_column, _per_column_in_place, _per_key, last_writes, writes_that_matter
 from formfold.operators.patches import explode_patches
 from formfold.operators.queue_changes import _changed_values
 from formfold.plans.daily import arrival_days, run_log
@@ -87,6 +88,19 @@ def test_single_writes_stay_with_their_patches(spark, folder):
         assert not re.search(r"Exchange hashpartitioning\([^)]*\bcolumn#", plan)
 
 
+def test_merged_rows_are_not_shuffled_for_their_ids(spark, folder):
+    patches = materialize(jobs.build_patches(spark, folder))
+    number = F.lit(1).cast("bigint")
+    ids = materialize(patches.select("submission_id", number.alias("new_id"), number.alias("insert_rank")).distinct())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(_merged(read_table(spark, folder, "applications"), _per_key(_per_column_in_place(patches)), ids))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"Exchange hashpartitioning\(", plan)) == 3  # applications, patches, ids
+
+
 def test_intake_branches_share_one_posts_shuffle(spark, folder):
     patches = jobs.build_patches(spark, folder)
     patches._jdf.collectAsList()
