@@ -33,6 +33,7 @@ ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 DECIMAL_TYPE = "decimal(12,2)"
 MANY_PATCHES = 10_000  # a key with more is merged by many tasks
+PATCHES_PER_TASK = 50_000  # their writes are sorted in memory
 
 
 def strict_date(v: Column) -> Column:
@@ -108,11 +109,26 @@ def _per_column(writes: DataFrame) -> DataFrame:
     )
 
 
-def _per_column_in_place(patches: DataFrame) -> DataFrame:
-    """The rows of ``_per_column`` for ``patches`` of keys with few of them: all
+def _keys_together(patches: DataFrame, n: int) -> DataFrame:
+    """``patches`` (``n`` rows, of keys with few of them each) with those of one key in one partition.
+
+    A patch takes many times its shuffled size once its writes are sorted, so
+    Spark, which goes by that size, would merge partitions until they spill. Where
+    there are many patches, the number of partitions is therefore fixed.
+    """
+    spark = patches.sparkSession
+    if n <= PATCHES_PER_TASK * spark.sparkContext.defaultParallelism:
+        return patches.repartition("submission_id")
+    # With fewer partitions than the session's, Spark would shuffle again for the next join.
+    tasks = max(n // PATCHES_PER_TASK + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return patches.repartition(tasks, "submission_id")
+
+
+def _per_column_in_place(patches: DataFrame, n: int = 0) -> DataFrame:
+    """The rows of ``_per_column`` for ``patches`` (``n`` of them) of keys with few of them: all
     patches of a key meet in one task, so they are shuffled once, whole."""
     column = ["submission_id", "column"]
-    writes = explode_patches(patches.repartition("submission_id"))
+    writes = explode_patches(_keys_together(patches, n))
     typed = writes.withColumn("typed", typed_text_by_name(F.col("column"), F.col("value")))
     before = F.lag(F.struct("typed")).over(Window.partitionBy(*column).orderBy("ts", "seq"))
     return (
@@ -216,15 +232,16 @@ def _merge(apps: DataFrame, patches: DataFrame, keys: DataFrame, new_ids: DataFr
     """
     if new_ids is None:
         new_ids = keys.limit(0).select("submission_id", F.lit(None).cast("bigint").alias("new_id"), F.lit(None).cast("bigint").alias("insert_rank"))
+    n, most = keys.agg(F.sum("n"), F.max("n")).first()
+    if not n or most <= MANY_PATCHES:
+        return materialize(_merged(apps, _per_key(_per_column_in_place(patches, n or 0)), new_ids), "merged-rows")
     large = keys.where(F.col("n") > MANY_PATCHES).select("submission_id")
-    if large.isEmpty():
-        return materialize(_merged(apps, _per_key(_per_column_in_place(patches)), new_ids), "merged-rows")
 
     def part(how: str) -> list[DataFrame]:
         return [df.join(F.broadcast(large), "submission_id", how) for df in (apps, patches, new_ids)]
 
     some_apps, some, some_ids = part("left_anti")
-    rows = _merged(some_apps, _per_key(_per_column_in_place(some)), some_ids)
+    rows = _merged(some_apps, _per_key(_per_column_in_place(some, n)), some_ids)
     some_apps, some, some_ids = part("left_semi")
     writes = explode_patches(_by_key_and_hour(_without_copies(some)), "_hour")
     return materialize(rows.unionByName(_merged(some_apps, _per_key(_per_column(writes)), some_ids)), "merged-rows")

@@ -113,6 +113,11 @@ def test_keys_with_many_patches_are_merged_alike(spark, monkeypatch):
     _check(spark, patches + patches[::3])
 
 
+def test_many_tasks_merge_alike(spark, monkeypatch):
+    monkeypatch.setattr(merge, "PATCHES_PER_TASK", 5)
+    _check(spark, made_up_patches(5, 120))
+
+
 def test_last_value_wins_per_column(spark):
     patches = made_up_patches(7, 80)
     df = spark.createDataFrame(patches, PATCH_DDL)

@@ -101,6 +101,13 @@ def test_merged_rows_are_not_shuffled_for_their_ids(spark, folder):
     assert len(re.findall(r"Exchange hashpartitioning\(", plan)) == 3  # applications, patches, ids
 
 
+def test_many_patches_keep_their_number_of_partitions(spark, folder, monkeypatch):
+    """Spark merges partitions by their shuffled size, but sorted writes take far more memory."""
+    monkeypatch.setattr(merging, "PATCHES_PER_TASK", 5)
+    patches = materialize(jobs.build_patches(spark, folder))
+    assert "REPARTITION_BY_NUM" in plan_of(_per_column_in_place(patches, patches.count()))
+
+
 def test_intake_branches_share_one_posts_shuffle(spark, folder):
     patches = jobs.build_patches(spark, folder)
     patches._jdf.collectAsList()
