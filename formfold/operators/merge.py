@@ -312,12 +312,23 @@ def max_application_id(apps: DataFrame) -> int:
 
 def last_writes(patches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The last write ``(submission_id, seq, ts, column, value)`` of each column of
-    each key, to be kept beside the table for the next run."""
-    writes = explode_patches(patches)
+    each key, to be kept beside the table for the next run.
+
+    Patches are shuffled whole. Only those of keys with very many are summed up by
+    column before the shuffle, so that these keys stay small in it.
+    """
+    rows = patches.select("submission_id", "seq", "ts", "patch")
     if earlier is not None:
-        writes = writes.unionByName(earlier)
-    last = writes.groupBy("submission_id", "column").agg(F.max(F.struct("ts", "seq", "value")).alias("w"))
-    return last.select("submission_id", "w.seq", "w.ts", "column", "w.value")
+        rows = rows.unionByName(as_patches(earlier))
+    keys = _keys(rows)
+    large = F.broadcast(keys.where(F.col("n") > MANY_PATCHES).select("submission_id"))
+
+    def last(some: DataFrame) -> DataFrame:
+        return explode_patches(some).groupBy("submission_id", "column").agg(F.max(F.struct("ts", "seq", "value")).alias("w"))
+
+    few = _keys_together(rows.join(large, "submission_id", "left_anti"), keys.agg(F.sum("n")).first()[0] or 0)
+    both = last(few).unionByName(last(rows.join(large, "submission_id", "left_semi")))
+    return both.select("submission_id", "w.seq", "w.ts", "column", "w.value")
 
 
 def writes_that_matter(writes: DataFrame) -> DataFrame:

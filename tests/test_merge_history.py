@@ -118,6 +118,19 @@ def test_many_tasks_merge_alike(spark, monkeypatch):
     _check(spark, made_up_patches(5, 120))
 
 
+def test_last_writes_of_keys_with_many_patches(spark, monkeypatch):
+    """'hot' is over the limit, the other keys are not; earlier writes are taken in."""
+    monkeypatch.setattr(merge, "MANY_PATCHES", 50)
+    patches = made_up_patches(6, 160)
+    earlier, later = (spark.createDataFrame(part, PATCH_DDL) for part in (patches[:80], patches[80:]))
+    got = merge.last_writes(later, merge.last_writes(earlier)).select("submission_id", "column", "seq", "value").collect()
+    expected = {}
+    for seq, _, key, _, patch in sorted(patches, key=lambda p: (p[1], p[0])):
+        expected |= {(key, column): (seq, value) for column, value in patch.items()}
+    assert len(got) == len(expected)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got} == expected
+
+
 def test_last_value_wins_per_column(spark):
     patches = made_up_patches(7, 80)
     df = spark.createDataFrame(patches, PATCH_DDL)

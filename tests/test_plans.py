@@ -108,6 +108,12 @@ def test_many_patches_keep_their_number_of_partitions(spark, folder, monkeypatch
     assert "REPARTITION_BY_NUM" in plan_of(_per_column_in_place(patches, patches.count()))
 
 
+def test_last_writes_shuffle_whole_patches(spark, folder):
+    plan = plan_of(last_writes(materialize(jobs.build_patches(spark, folder))))
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\), (\w+)", plan)
+    assert [keys for keys, why in shuffles if why.startswith("REPARTITION") and "column#" not in keys]
+
+
 def test_intake_branches_share_one_posts_shuffle(spark, folder):
     patches = jobs.build_patches(spark, folder)
     patches._jdf.collectAsList()
