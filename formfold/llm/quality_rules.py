@@ -73,9 +73,10 @@ def learn_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each n-gram between trusted documents and all of them.
 
     Both sides are counted over every row of ``documents`` (doc_id, text); trusted
-    are those with a doc_id in ``trusted_ids``.
+    are those with a doc_id in ``trusted_ids``. They are matched by a shuffle for a
+    corpus of any size, so that the disk this takes grows in proportion to the texts.
     """
-    trusted = trusted_ids.select("doc_id").distinct().withColumn("key", F.lit(1))
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("key", F.lit(1)).hint("merge")
     marked = documents.select("doc_id", "text").join(trusted, "doc_id", "left").withColumn("key", F.coalesce("key", F.lit(0)))
     other, target = count_grams(marked, 2)
     return log_shares(target) - log_shares(other + target)

@@ -361,6 +361,20 @@ def test_likelihood_ratio_counts_every_trusted_document(spark):
     assert not quality_rules.learn_ratios(texts, texts).any()  # where all are trusted, no n-gram is likelier
 
 
+def test_trusted_documents_are_joined_alike_at_every_size(spark, monkeypatch):
+    """A small table of ids is not broadcast, so the shuffle grows in proportion to the texts."""
+    plans = []
+
+    def count(marked, keys):
+        plans.append(marked._jdf.queryExecution().executedPlan().toString())
+        return np.ones((keys, 4))
+
+    monkeypatch.setattr(quality_rules, "count_grams", count)
+    texts = documents(spark, ["a b c", "d e f"])
+    quality_rules.learn_ratios(texts, texts.where("doc_id < 1"))
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+
+
 def test_quality_rule_facts_and_verdicts(spark, data_root):
     text = "a b c d e f\na b c d e f\n\n  \n x*y <b> a b c d e f"
     assert quality_rules.facts(text) == (20, 24, 3, 1, 18)
