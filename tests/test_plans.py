@@ -114,6 +114,10 @@ def test_last_writes_shuffle_whole_patches(spark, folder):
     assert [keys for keys, why in shuffles if why.startswith("REPARTITION") and "column#" not in keys]
 
 
+def test_patches_decode_no_images(spark, folder):
+    assert "unbase64" not in plan_of(jobs.build_patches(spark, folder))
+
+
 def test_intake_branches_share_one_posts_shuffle(spark, folder):
     patches = jobs.build_patches(spark, folder)
     patches._jdf.collectAsList()
