@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formfold.functions.times import utc_wall
+from formfold.operators.accept import first_accepts
 from formfold.operators.patches import as_patches, explode_patches
 from formfold.operators.ranking import dense_positions
 from formfold.sources.storage import materialize
@@ -194,7 +195,8 @@ def _sql_violations(patched: dict[str, str], merged_text: dict[str, str]) -> str
     return f"array_compact(array({', '.join(checks)}))"
 
 
-def merge_rows(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def merge_rows(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None = None,
+               requests: DataFrame | None = None) -> DataFrame:
     """Upserted rows without new ids, written once to the checkpoint folder.
 
     Columns: the 56 application columns (``id`` NULL for new keys), then
@@ -204,9 +206,12 @@ def merge_rows(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None =
     a patch that arrives late then leaves newer values alone. Copies of a patch
     change nothing. ``patches`` are
     read several times, so they should be a table rather than a long plan.
+    With accept ``requests`` there is one more column, ``acc``: the first request that
+    accepts the row (see ``first_accepts``), joined here while the rows are shuffled anyway.
     """
     rows = _with_earlier(patches, earlier)
-    return _merge(apps, rows, _keys(rows))
+    keys = _keys(rows)
+    return _merge(apps, rows, keys, accepts=_accepts(apps, keys, requests))
 
 
 def _with_earlier(patches: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -224,8 +229,20 @@ def _keys(patches: DataFrame) -> DataFrame:
     return materialize(keys.select("submission_id", F.col("_first.ts").alias("_first_ts"), F.col("_first.seq").alias("_first_seq"), "n"), "patched-keys")
 
 
-def _merge(apps: DataFrame, patches: DataFrame, keys: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
-    """The merged rows, with the ids of ``new_ids`` (submission_id, new_id, insert_rank) for new keys.
+def _accepts(apps: DataFrame, keys: DataFrame, requests: DataFrame | None) -> DataFrame | None:
+    """``(submission_id, acc)`` of all rows, old and new, that ``requests`` accept; None without requests."""
+    if requests is None:
+        return None
+    existing = apps.select("submission_id", "status", F.lit(True).alias("_existed"))
+    rows = existing.join(keys.drop("n"), "submission_id", "full_outer")
+    rows = rows.withColumn("_existed", F.coalesce("_existed", F.lit(False)))
+    return materialize(first_accepts(rows, requests).select("submission_id", "acc"), "first-accepts")
+
+
+def _merge(apps: DataFrame, patches: DataFrame, keys: DataFrame, new_ids: DataFrame | None = None,
+           accepts: DataFrame | None = None) -> DataFrame:
+    """The merged rows, with the ids of ``new_ids`` (submission_id, new_id, insert_rank) for new keys
+    and the ``acc`` of ``accepts``, if given.
 
     Keys with more than ``MANY_PATCHES`` are merged apart from the others, spread over tasks by
     the hour. They are few, so their names are broadcast.
@@ -233,6 +250,10 @@ def _merge(apps: DataFrame, patches: DataFrame, keys: DataFrame, new_ids: DataFr
     if new_ids is None:
         new_ids = keys.limit(0).select("submission_id", F.lit(None).cast("bigint").alias("new_id"), F.lit(None).cast("bigint").alias("insert_rank"))
     n, most = keys.agg(F.sum("n"), F.max("n")).first()
+    if accepts is not None:
+        # Rows without patches find theirs on the side of the table, new rows on that of the patches.
+        apps = apps.join(accepts, "submission_id", "left")
+        new_ids = new_ids.join(accepts.withColumnRenamed("acc", "_new_acc"), "submission_id", "full_outer")
     if not n or most <= MANY_PATCHES:
         return materialize(_merged(apps, _per_key(_per_column_in_place(patches, n or 0)), new_ids), "merged-rows")
     large = keys.where(F.col("n") > MANY_PATCHES).select("submission_id")
@@ -294,6 +315,8 @@ def _merged(apps: DataFrame, per_key: DataFrame, new_ids: DataFrame) -> DataFram
         F.col("insert_rank"),
         F.expr(_sql_violations(patched, merged_text)).alias("_violations"),
     ]
+    if "acc" in apps.columns:
+        out.append(F.coalesce("acc", "_new_acc").alias("acc"))
     return joined.select(*out)
 
 
@@ -348,17 +371,20 @@ def writes_that_matter(writes: DataFrame) -> DataFrame:
     )
 
 
-def merge_applications(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def merge_applications(apps: DataFrame, patches: DataFrame, earlier: DataFrame | None = None,
+                       requests: DataFrame | None = None) -> DataFrame:
     """The upserted table with bookkeeping columns.
 
     New keys get ids above every existing id, growing with their first patch
     in ``(ts, seq)`` order; existing rows are never renumbered. ``earlier``
-    holds the last writes of earlier runs over ``apps``, if there were any.
+    holds the last writes of earlier runs over ``apps``, if there were any, and
+    ``requests`` add ``acc``, as in ``merge_rows``.
     """
     rows = _with_earlier(patches, earlier)
     keys = _keys(rows)
     ranks = insert_ranks(keys.join(apps, "submission_id", "left_anti"))
-    return _merge(apps, rows, keys, ranks.withColumn("new_id", F.lit(max_application_id(apps)) + F.col("insert_rank")))
+    new_ids = ranks.withColumn("new_id", F.lit(max_application_id(apps)) + F.col("insert_rank"))
+    return _merge(apps, rows, keys, new_ids, _accepts(apps, keys, requests))
 
 
 def upsert_applications(merged: DataFrame) -> DataFrame:

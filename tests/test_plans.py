@@ -114,6 +114,10 @@ def test_last_writes_shuffle_whole_patches(spark, folder):
     assert [keys for keys, why in shuffles if why.startswith("REPARTITION") and "column#" not in keys]
 
 
+def test_accepted_rows_are_not_shuffled_after_the_merge(spark, folder):
+    assert "Exchange" not in plan_of(jobs.pending_queue(spark, folder))
+
+
 def test_patches_decode_no_images(spark, folder):
     assert "unbase64" not in plan_of(jobs.build_patches(spark, folder))
 
