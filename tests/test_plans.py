@@ -15,6 +15,7 @@ from formfold.operators.history import application_history
 from formfold.operators.merge import _merged, _per_column, _per_column_in_place, _per_key, last_writes, writes_that_matter
 from formfold.operators.patches import explode_patches
 from formfold.operators.queue_changes import _changed_values
+from formfold.operators.uploads import store_uploads
 from formfold.plans.daily import arrival_days, run_log
 from formfold.sources.storage import materialize
 from formfold.sources.tables import read_table
@@ -118,6 +119,12 @@ def test_accepted_rows_are_not_shuffled_after_the_merge(spark, folder):
     assert "Exchange" not in plan_of(jobs.pending_queue(spark, folder))
 
 
+def test_lengths_of_stored_files_need_no_shuffle_of_their_bytes(spark, folder):
+    files = store_uploads(jobs.name_uploads(spark, folder).withColumn("tmp_name", F.col("url")), read_table(spark, folder, "temp_files"))
+    plan = files.select("seq", "n_bytes")._jdf.queryExecution().optimizedPlan().toString()
+    assert "length(content" in plan[plan.index("Join Inner"):]
+
+
 def test_patches_decode_no_images(spark, folder):
     assert "unbase64" not in plan_of(jobs.build_patches(spark, folder))
 
